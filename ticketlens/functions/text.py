@@ -53,17 +53,36 @@ def redact_pii(text: Column | str) -> Column:
     return out
 
 
-def _strip_marks(value: str) -> str:
-    if value is None or value.isascii():
-        return value
-    decomposed = unicodedata.normalize("NFKD", value)
-    return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
+def _accent_folder():
+    """Builds the NFKD-and-drop-marks function as a closure.
+
+    A closure is shipped to Python workers by value, so executors need only the
+    standard library, not this package.
+    """
+
+    def strip_marks(value):
+        if value is None or value.isascii():
+            return value
+        decomposed = unicodedata.normalize("NFKD", value)
+        return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
+
+    return strip_marks
+
+
+_strip_marks = _accent_folder()
+
+
+def _fold_accents_udf():
+    strip_marks = _accent_folder()
+
+    def fold(texts: pd.Series) -> pd.Series:
+        return texts.map(strip_marks, na_action="ignore")
+
+    return pandas_udf(fold, T.StringType())
 
 
-@pandas_udf(T.StringType())
-def fold_accents(texts: pd.Series) -> pd.Series:
-    """Unicode NFKD, then delete nonspacing marks ('não' -> 'nao', 'ﬁ' -> 'fi')."""
-    return texts.map(_strip_marks, na_action="ignore")
+fold_accents = _fold_accents_udf()
+fold_accents.__doc__ = "Unicode NFKD, then delete nonspacing marks ('não' -> 'nao', 'ﬁ' -> 'fi')."
 
 
 def fold_accents_python(value: str) -> str:
