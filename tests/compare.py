@@ -17,6 +17,8 @@ def _norm(v, places: int):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(), places)
     if hasattr(v, "item"):
         return _norm(v.item(), places)
     if isinstance(v, (list, tuple)):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ticketlens.functions import codes, ratings_text
 from ticketlens.functions.fields import custom_fields_json, flatten_tags
 from ticketlens.functions.text import clean_text, redact_pii
-from ticketlens.functions.timestamps import parse_iso
+from ticketlens.functions.timestamps import iso_sql, parse_iso
+from ticketlens.operators.current import CURRENT_TICKETS_CTE
 from ticketlens.jobs.common import load_current_tickets
 from ticketlens.operators.etl import TICKET_DATES
 from ticketlens.operators.kpis import response_hours
@@ -97,3 +98,58 @@ def flatten_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_fields_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _contacts(spark, data_dir).select("id", custom_fields_json("custom_fields").alias("custom_fields_json"))
+
+
+# ---- DuckDB checks over views named like the tables ----
+
+_FEEDBACK = "lower(feedback)"
+_DIGITS = f"regexp_full_match({_FEEDBACK}, '[0-9]+')"
+
+RESPONSE_HOURS_SQL = f"""WITH {CURRENT_TICKETS_CTE}
+SELECT id, (epoch_us({iso_sql('updated_at')}) - epoch_us({iso_sql('created_at')})) / 3600000000.0 AS response_hours
+FROM current_tickets"""
+
+NORMALIZE_TIMESTAMPS_SQL = f"""WITH raw AS (
+  SELECT DISTINCT unnest([created_at, updated_at, due_by, fr_due_by]) AS raw FROM tickets)
+SELECT raw, {iso_sql('raw')} AS parsed FROM raw WHERE raw IS NOT NULL"""
+
+STATUS_NAME_SQL = f"SELECT DISTINCT status, {codes.status_name_sql('status')} AS status_name FROM tickets WHERE status IS NOT NULL"
+
+STATUS_CODE_SQL = f"""WITH n AS (SELECT DISTINCT {codes.status_name_sql('status')} AS n FROM tickets WHERE status IS NOT NULL),
+v AS (SELECT DISTINCT unnest([n, upper(n), ' ' || n || ' ']) AS name FROM n)
+SELECT name, CASE name {' '.join(f"WHEN '{v}' THEN {k}" for k, v in codes.STATUS_NAMES.items())} END AS code FROM v"""
+
+RATING_VALUE_SQL = "SELECT DISTINCT ON (id) id, ratings['default_question'] AS rating_value FROM ratings"
+
+RATING_LABEL_SQL = f"""SELECT DISTINCT ratings['default_question'] AS rating_value,
+  {codes.rating_label_sql("ratings['default_question']")} AS rating_label
+FROM ratings WHERE ratings['default_question'] IS NOT NULL"""
+
+RATING_SCALE_SQL = f"""SELECT DISTINCT ratings['default_question'] AS rating_value,
+  {codes.rating_scale_sql("ratings['default_question']")} AS satisfaction_rating
+FROM ratings WHERE ratings['default_question'] IS NOT NULL"""
+
+RATING_SCORE_SQL = f"""SELECT DISTINCT ON (id) id, CASE
+  WHEN feedback IS NULL THEN NULL
+  WHEN contains({_FEEDBACK}, 'dissatisfied') THEN 1.0
+  WHEN contains({_FEEDBACK}, 'good') OR contains({_FEEDBACK}, 'satisfied') THEN 5.0
+  WHEN contains({_FEEDBACK}, 'bad') THEN 1.0
+  WHEN {_FEEDBACK} IN ('1', '2', '3', '4', '5') THEN CAST({_FEEDBACK} AS DOUBLE)
+  WHEN {_DIGITS} THEN NULL
+  WHEN contains({_FEEDBACK}, 'excellent') OR contains({_FEEDBACK}, 'great') THEN 5.0
+  WHEN contains({_FEEDBACK}, 'poor') OR contains({_FEEDBACK}, 'terrible') THEN 1.0
+  END AS rating_score
+FROM ratings"""
+
+NPS_CATEGORY_SQL = f"""WITH n AS (SELECT DISTINCT ON (id) id, CASE
+  WHEN feedback IS NULL THEN NULL
+  WHEN {_DIGITS} THEN CAST({_FEEDBACK} AS DOUBLE)
+  WHEN contains({_FEEDBACK}, 'dissatisfied') THEN 1
+  WHEN contains({_FEEDBACK}, 'good') OR contains({_FEEDBACK}, 'satisfied') OR contains({_FEEDBACK}, 'excellent')
+       OR contains({_FEEDBACK}, 'great') THEN 5
+  WHEN contains({_FEEDBACK}, 'bad') OR contains({_FEEDBACK}, 'poor') OR contains({_FEEDBACK}, 'terrible') THEN 1
+  END AS n FROM ratings)
+SELECT id, CASE WHEN n IS NULL THEN NULL WHEN n >= 4 THEN 'promoter' WHEN n <= 2 THEN 'detractor' ELSE 'passive' END AS nps_category
+FROM n"""
+
+FLATTEN_TAGS_SQL = """SELECT DISTINCT ON (id) id, array_to_string(tags, ', ') AS tags_text FROM contacts"""

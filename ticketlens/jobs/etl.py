@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.jobs.common import load_current_tickets
+from ticketlens.functions.timestamps import iso_sql
 from ticketlens.operators import enrich, etl, ratings
+from ticketlens.operators.current import CURRENT_TICKETS_CTE, LATEST_DETAILS_CTE
 from ticketlens.sources import readers
 
 RESUME_COLUMNS = [
@@ -73,3 +75,27 @@ def latest_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = ratings.merge_ratings(load_current_tickets(spark, data_dir), readers.scan_ratings(spark, data_dir))
     return merged.select("id", "satisfaction_rating", "rating_label", "feedback")
+
+
+# ---- DuckDB checks over views named like the tables ----
+
+MERGE_RATINGS_SQL = f"""WITH {CURRENT_TICKETS_CTE},{ratings.LATEST_RATING_CTE},{ratings.MERGED_TICKETS_CTE}
+SELECT id, satisfaction_rating, rating_label, feedback FROM merged"""
+
+_ENRICHED = f"""{CURRENT_TICKETS_CTE},{LATEST_DETAILS_CTE},
+enriched AS (
+  SELECT t.id, t.subject, t.status, t.priority, t.requester_id, t.created_at, t.updated_at,
+         coalesce(d.description, t.description) AS description, d.description_text,
+         d.requester.email AS requester_email, d.requester.name AS requester_name,
+         d.requester.mobile AS requester_mobile, d.requester.phone AS requester_phone, d.conversations
+  FROM current_tickets t LEFT JOIN latest_details d ON t.id = d.id)"""
+
+ENRICH_TICKETS_SQL = f"WITH {_ENRICHED} SELECT * FROM enriched"
+
+PENDING_ENRICHMENT_SQL = f"""WITH {_ENRICHED}
+SELECT id FROM enriched WHERE NOT (coalesce(len(conversations) > 0, false) OR requester_email IS NOT NULL)"""
+
+PROCESS_AGENTS_SQL = f"""SELECT id, email, name, available, {iso_sql('created_at')} AS created_at,
+  {iso_sql('updated_at')} AS updated_at FROM agents"""
+
+SCAN_AGENTS_SQL = "SELECT id, email, name, available, created_at, updated_at FROM agents"

@@ -23,6 +23,19 @@ def latest_per_key(df: DataFrame, key: str, *order) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+# Scalar columns that settle a tie between two versions with equal dates, so the
+# pick is the same on every run and every task retry.
+TICKET_TIE_BREAK = [
+    "status", "priority", "type", "subject", "description", "requester_id",
+    "responder_id", "group_id", "created_at", "due_by", "fr_due_by",
+]
+DETAIL_TIE_BREAK = ["description", "description_text"]
+
+
+def _tie_break(df: DataFrame, names: list[str]) -> list:
+    return [F.col(c).asc_nulls_last() for c in names if c in df.columns]
+
+
 def current_tickets(tickets: DataFrame) -> DataFrame:
     """One row per ticket id: latest parsed updated_at (nulls last), then latest fetched_at."""
     ranked = tickets.withColumn("_updated_ts", parse_iso("updated_at"))
@@ -31,13 +44,20 @@ def current_tickets(tickets: DataFrame) -> DataFrame:
         "id",
         F.col("_updated_ts").desc_nulls_last(),
         F.col("fetched_at").desc_nulls_last(),
+        *_tie_break(tickets, TICKET_TIE_BREAK),
     )
     return out.drop("_updated_ts")
 
 
 def latest_details(details: DataFrame) -> DataFrame:
     """One detail row per ticket id: the latest fetched."""
-    return latest_per_key(details, "id", F.col("fetched_at").desc_nulls_last())
+    return latest_per_key(
+        details,
+        "id",
+        F.col("fetched_at").desc_nulls_last(),
+        *_tie_break(details, DETAIL_TIE_BREAK),
+        F.col("requester.email").asc_nulls_last(),
+    )
 
 
 def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
@@ -50,7 +70,8 @@ CURRENT_TICKETS_CTE = f"""
 current_tickets AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY id ORDER BY {iso_sql('updated_at')} DESC NULLS LAST, fetched_at DESC NULLS LAST) AS _rn
+      PARTITION BY id ORDER BY {iso_sql('updated_at')} DESC NULLS LAST, fetched_at DESC NULLS LAST,
+      {', '.join(c + ' ASC NULLS LAST' for c in TICKET_TIE_BREAK)}) AS _rn
     FROM tickets) WHERE _rn = 1
 )"""
 
@@ -58,6 +79,7 @@ current_tickets AS (
 LATEST_DETAILS_CTE = """
 latest_details AS (
   SELECT * EXCLUDE (_rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC NULLS LAST) AS _rn
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC NULLS LAST,
+      description ASC NULLS LAST, description_text ASC NULLS LAST, requester.email ASC NULLS LAST) AS _rn
     FROM ticket_details) WHERE _rn = 1
 )"""

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import codes
-from ticketlens.functions.timestamps import parse_iso, utc_date
+from ticketlens.functions.timestamps import iso_sql, parse_iso, utc_date
+from ticketlens.operators.current import CURRENT_TICKETS_CTE, LATEST_DETAILS_CTE
+from ticketlens.operators.ratings import LATEST_RATING_CTE, MERGED_TICKETS_CTE
 
 
 def _share_of_all(grouped: DataFrame, key: str) -> DataFrame:
@@ -148,3 +150,46 @@ def filter_options(current: DataFrame) -> DataFrame:
                 F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("p")).alias("position"))
     )
     return names.unionByName(prios)
+
+
+# ---- DuckDB checks of the report definitions over views named like the tables ----
+
+_STATUS = codes.status_name_sql("status")
+
+STATUS_DISTRIBUTION_SQL = f"""WITH {CURRENT_TICKETS_CTE},
+g AS (SELECT {_STATUS} AS status_name, count(*) AS count FROM current_tickets GROUP BY 1),
+s AS (SELECT *, 100.0 * count / sum(count) OVER () AS pct FROM g)
+SELECT status_name, count, pct,
+       row_number() OVER (ORDER BY count DESC, status_name COLLATE C ASC)::INTEGER AS position
+FROM s WHERE status_name IS NOT NULL"""
+
+PRIORITY_DISTRIBUTION_SQL = f"""WITH {CURRENT_TICKETS_CTE}
+SELECT priority, count(*) AS count FROM current_tickets WHERE priority IS NOT NULL GROUP BY priority"""
+
+DAILY_TICKETS_SQL = f"""WITH {CURRENT_TICKETS_CTE}
+SELECT CAST({iso_sql('created_at')} AS DATE) AS date, count(*) AS count
+FROM current_tickets WHERE {iso_sql('created_at')} IS NOT NULL GROUP BY 1"""
+
+RATING_DISTRIBUTION_SQL = f"""WITH answers AS (SELECT DISTINCT ON (id) * FROM ratings),
+g AS (SELECT {codes.rating_label_sql("ratings['default_question']")} AS rating_label, count(*) AS count
+      FROM answers GROUP BY 1)
+SELECT rating_label, count, 100.0 * count / sum(count) OVER () AS pct FROM g
+QUALIFY rating_label IS NOT NULL"""
+
+RATING_COVERAGE_SQL = f"""WITH {CURRENT_TICKETS_CTE},{LATEST_RATING_CTE},{MERGED_TICKETS_CTE}
+SELECT (SELECT count(DISTINCT id) FROM ratings) AS total_ratings,
+       (SELECT count(DISTINCT ticket_id) FROM ratings) AS rated_ticket_ids,
+       (SELECT count(*) FROM current_tickets) AS total_tickets,
+       (SELECT count(satisfaction_rating) FROM merged) AS scored_tickets"""
+
+ENRICHMENT_COVERAGE_SQL = f"""WITH {CURRENT_TICKETS_CTE},{LATEST_DETAILS_CTE},
+e AS (SELECT coalesce(len(d.conversations) > 0, false) OR d.requester.email IS NOT NULL AS done
+      FROM current_tickets t LEFT JOIN latest_details d ON t.id = d.id)
+SELECT count(*) FILTER (WHERE done) AS enriched, count(*) FILTER (WHERE NOT done) AS pending, count(*) AS total FROM e"""
+
+FILTER_OPTIONS_SQL = f"""WITH {CURRENT_TICKETS_CTE},
+n AS (SELECT DISTINCT {_STATUS} AS v FROM current_tickets WHERE status IS NOT NULL),
+p AS (SELECT DISTINCT priority AS v FROM current_tickets WHERE priority IS NOT NULL)
+SELECT 'status' AS kind, v AS value, row_number() OVER (ORDER BY v COLLATE C)::INTEGER AS position FROM n
+UNION ALL
+SELECT 'priority', CAST(v AS VARCHAR), row_number() OVER (ORDER BY v)::INTEGER FROM p"""

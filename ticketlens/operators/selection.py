@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions import codes
-from ticketlens.functions.timestamps import parse_iso, utc_literal
+from ticketlens.functions.timestamps import iso_sql, parse_iso, utc_literal
+from ticketlens.operators.current import CURRENT_TICKETS_CTE, LATEST_DETAILS_CTE
 
 DEFAULT_SINCE = _dt.datetime(2026, 3, 1, tzinfo=_dt.timezone.utc)
 
@@ -56,3 +57,27 @@ def ticket_conversations(latest: DataFrame) -> DataFrame:
         F.col("m.body_text").alias("body_text"),
         parse_iso(F.col("m.created_at")).alias("created_at"),
     )
+
+
+# ---- DuckDB checks over views named like the tables ----
+
+TICKET_EXPLORER_SQL = f"""WITH {CURRENT_TICKETS_CTE}
+SELECT id, subject, {codes.status_name_sql('status')} AS status_name, priority, {iso_sql('created_at')} AS created_at
+FROM current_tickets
+WHERE {codes.status_name_sql('status')} IN ('Open', 'Pending') AND priority IN (3, 4)"""
+
+TICKETS_UPDATED_SINCE_SQL = f"""WITH {CURRENT_TICKETS_CTE}
+SELECT id, subject, status, priority, created_at, updated_at, requester_id, responder_id, group_id, fetched_at
+FROM current_tickets WHERE {iso_sql('updated_at')} >= TIMESTAMP '2026-03-01 00:00:00'"""
+
+RATINGS_FILTERED_SQL = f"""SELECT DISTINCT ON (id) * FROM ratings
+WHERE {iso_sql('created_at')} >= TIMESTAMP '2026-03-01 00:00:00'"""
+
+TICKET_CONVERSATIONS_SQL = f"""WITH {LATEST_DETAILS_CTE},
+m AS (SELECT id AS ticket_id, unnest(range(len(conversations))) AS position, conversations
+      FROM latest_details WHERE len(conversations) > 0)
+SELECT ticket_id, position::INTEGER AS position, conversations[position + 1].id AS message_id,
+       conversations[position + 1].user_id AS user_id, conversations[position + 1].incoming AS incoming,
+       conversations[position + 1].private AS private, conversations[position + 1].body_text AS body_text,
+       {iso_sql('conversations[position + 1].created_at')} AS created_at
+FROM m"""
