@@ -55,3 +55,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     root = shared_dir(spark)
     path = os.path.join(root, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the model ``name`` trained on ``data_dir`` is kept, under the shared folder."""
+    import hashlib
+
+    key = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "models", key, name)
