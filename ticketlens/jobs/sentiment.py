@@ -76,3 +76,11 @@ def sentiment_seed_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every current ticket with the fallback model fitted on the built-in phrases."""
     scored = sentiment.score(sentiment.seed_model(spark), ticket_texts(spark, data_dir))
     return scored.select("id", "sentiment_label", "sentiment_score", "p_positive", "p_negative", "p_neutral")
+
+
+def lime_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most influential words of each ticket text toward the sentiment model's chosen class."""
+    from ticketlens.operators import explain
+
+    docs = ticket_texts(spark, data_dir).filter(~sentiment.is_blank(F.col("text")))
+    return explain.lime_text(sentiment_model(spark, data_dir), docs, sentiment.score, sentiment.CLASSES)
