@@ -61,3 +61,12 @@ def iso_sql(column: str) -> str:
         f"CASE WHEN regexp_matches({column}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {column} "
         f"ELSE {column} || 'Z' END AS TIMESTAMPTZ)) END"
     )
+
+
+def as_timestamp(df, name: str) -> Column:
+    """Column ``name`` of ``df`` as a timestamp: parsed when it is ISO text, as is when already typed."""
+    from pyspark.sql.types import StringType
+
+    if isinstance(df.schema[name].dataType, StringType):
+        return parse_iso(df[name])
+    return df[name].cast("timestamp")

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.functions.timestamps import parse_iso, utc_literal, whole_days_between
+from ticketlens.functions.timestamps import as_timestamp, utc_literal, whole_days_between
 from ticketlens.operators.kpis import REPEAT_STATUS, response_hours
 
 DEFAULT_AS_OF = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc)
@@ -59,7 +59,7 @@ def churn_label(current: DataFrame, as_of=DEFAULT_AS_OF, threshold_days: int = 9
     last = (
         _customers(current)
         .groupBy("requester_id")
-        .agg(F.max(parse_iso("updated_at")).alias("_last"))
+        .agg(F.max(as_timestamp(current, "updated_at")).alias("_last"))
     )
     days = whole_days_between(F.col("_last"), as_of_col)
     return last.select(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.text import WHITESPACE_CLASS
-from ticketlens.functions.timestamps import hours_between, iso_sql, parse_iso, utc_literal
+from ticketlens.functions.timestamps import as_timestamp, hours_between, iso_sql, utc_literal
 from ticketlens.operators.current import CURRENT_TICKETS_CTE
 from ticketlens.operators.ratings import LATEST_RATING_CTE, MERGED_TICKETS_CTE
 
@@ -36,7 +36,7 @@ KPI_ORDER = [
 
 def response_hours(df: DataFrame) -> Column:
     """Hours from parsed created_at to parsed updated_at of a ticket row."""
-    return hours_between(parse_iso(df["created_at"]), parse_iso(df["updated_at"]))
+    return hours_between(as_timestamp(df, "created_at"), as_timestamp(df, "updated_at"))
 
 
 def _pct(part: Column, whole: Column) -> Column:

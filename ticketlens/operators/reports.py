@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import codes
-from ticketlens.functions.timestamps import iso_sql, parse_iso, utc_date
+from ticketlens.functions.timestamps import as_timestamp, iso_sql, utc_date
 from ticketlens.operators.current import CURRENT_TICKETS_CTE, LATEST_DETAILS_CTE
 from ticketlens.operators.ratings import LATEST_RATING_CTE, MERGED_TICKETS_CTE
 
@@ -47,7 +47,7 @@ def priority_distribution(current: DataFrame) -> DataFrame:
 
 def daily_tickets(current: DataFrame) -> DataFrame:
     """Tickets created on each UTC date; unparseable dates are left out."""
-    day = utc_date(parse_iso("created_at"))
+    day = utc_date(as_timestamp(current, "created_at"))
     return _count_by(current, day, "date").filter(F.col("date").isNotNull())
 
 
@@ -77,7 +77,7 @@ def sentiment_histogram(scored: DataFrame, bins: int = 20) -> DataFrame:
 
 def daily_sentiment(scored: DataFrame) -> DataFrame:
     """Count by UTC creation date and sentiment label."""
-    day = utc_date(parse_iso("created_at"))
+    day = utc_date(as_timestamp(scored, "created_at"))
     return (
         scored.select(day.alias("date"), "sentiment_label")
         .filter(F.col("date").isNotNull())
