@@ -37,12 +37,26 @@ def rows_of(df, columns=None):
     return [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
 
 
-def assert_same_rows(spark_rows, sql_rows, places: int = 6):
-    a = sorted((tuple(_norm(v, places) for v in r) for r in spark_rows), key=_key)
-    b = sorted((tuple(_norm(v, places) for v in r) for r in sql_rows), key=_key)
+def _close(x, y, tol: float) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, (float, int)):
+        return math.isclose(float(x), float(y), rel_tol=tol, abs_tol=tol)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_same_rows(spark_rows, sql_rows, places: int = 6, tol: float = 1e-9):
+    a = [tuple(_norm(v, 12) for v in r) for r in spark_rows]
+    b = [tuple(_norm(v, 12) for v in r) for r in sql_rows]
+
+    def order(row):
+        return _key(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+    a.sort(key=order)
+    b.sort(key=order)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"rows differ:\n spark {x}\n sql   {y}"
+        assert _close(x, y, tol), f"rows differ:\n spark {x}\n sql   {y}"
 
 
 def assert_matches_sql(df, con, sql: str, places: int = 6):

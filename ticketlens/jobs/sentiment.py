@@ -84,3 +84,22 @@ def lime_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     docs = ticket_texts(spark, data_dir).filter(~sentiment.is_blank(F.col("text")))
     return explain.lime_text(sentiment_model(spark, data_dir), docs, sentiment.score, sentiment.CLASSES)
+
+
+# ---- DuckDB checks over views named like the tables ----
+
+_USABLE = """
+usable AS (
+  SELECT * FROM (SELECT DISTINCT ON (id) id, text, lower(trim(label)) AS label FROM sentiment_examples)
+  WHERE label IN ('positive', 'negative', 'neutral') AND text IS NOT NULL AND NOT regexp_full_match(text, '\\s*')),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY md5('42' || CAST(id AS VARCHAR)), id) AS rk,
+         count(*) OVER (PARTITION BY label) AS n
+  FROM usable),
+split AS (SELECT id, label, CASE WHEN rk <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split FROM ranked)"""
+
+TRAIN_TEST_SPLIT_SQL = f"WITH {_USABLE} SELECT * FROM split"
+
+CLASS_WEIGHTS_SQL = f"""WITH {_USABLE},
+c AS (SELECT label, count(*) AS class_count FROM split WHERE split = 'train' GROUP BY label)
+SELECT label, class_count, sum(class_count) OVER () / (count(*) OVER () * class_count) AS weight FROM c"""

@@ -33,7 +33,10 @@ DETAIL_TIE_BREAK = ["description", "description_text"]
 
 
 def _tie_break(df: DataFrame, names: list[str]) -> list:
-    return [F.col(c).asc_nulls_last() for c in names if c in df.columns]
+    order = [F.col(c).asc_nulls_last() for c in names if c in df.columns]
+    if "tags" in df.columns and names is TICKET_TIE_BREAK and df.schema["tags"].dataType.typeName() == "array":
+        order.append(F.array_join("tags", ",").asc_nulls_last())
+    return order
 
 
 def current_tickets(tickets: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ current_tickets AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY id ORDER BY {iso_sql('updated_at')} DESC NULLS LAST, fetched_at DESC NULLS LAST,
-      {', '.join(c + ' ASC NULLS LAST' for c in TICKET_TIE_BREAK)}) AS _rn
+      {', '.join(c + ' ASC NULLS LAST' for c in TICKET_TIE_BREAK)}, array_to_string(tags, ',') ASC NULLS LAST) AS _rn
     FROM tickets) WHERE _rn = 1
 )"""
 
