@@ -23,13 +23,13 @@ def latest_per_key(df: DataFrame, key: str, *order) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-# Scalar columns that settle a tie between two versions with equal dates, so the
-# pick is the same on every run and every task retry.
+# Small scalar columns that settle a tie between two versions with equal dates.
+# The long text columns are left out on purpose: sorting on them would make
+# every query read them, even one that only counts statuses.
 TICKET_TIE_BREAK = [
-    "status", "priority", "type", "subject", "description", "requester_id",
+    "status", "priority", "type", "subject", "requester_id",
     "responder_id", "group_id", "created_at", "due_by", "fr_due_by",
 ]
-DETAIL_TIE_BREAK = ["description", "description_text"]
 
 
 def _tie_break(df: DataFrame, names: list[str]) -> list:
@@ -58,8 +58,8 @@ def latest_details(details: DataFrame) -> DataFrame:
         details,
         "id",
         F.col("fetched_at").desc_nulls_last(),
-        *_tie_break(details, DETAIL_TIE_BREAK),
         F.col("requester.email").asc_nulls_last(),
+        F.size("conversations").desc(),
     )
 
 
@@ -83,6 +83,6 @@ LATEST_DETAILS_CTE = """
 latest_details AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC NULLS LAST,
-      description ASC NULLS LAST, description_text ASC NULLS LAST, requester.email ASC NULLS LAST) AS _rn
+      requester.email ASC NULLS LAST, coalesce(len(conversations), -1) DESC) AS _rn
     FROM ticket_details) WHERE _rn = 1
 )"""

@@ -151,37 +151,52 @@ def complaint_rate(counts: DataFrame, product_sales: DataFrame) -> DataFrame:
     return joined.select("product", rate.alias("complaint_rate"))
 
 
-def kpi_snapshot(merged: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+def kpi_snapshot(merged: DataFrame, run_date=DEFAULT_RUN_DATE, sla_hours: float = 24.0,
+                 repeat_status: int = REPEAT_STATUS) -> DataFrame:
     """KPI rows (date, metric_name, metric_value, 'kpi'); missing KPIs are left out.
 
-    CSAT, NPS and SLA come from one aggregation of the merged tickets, CES from
-    a per-customer aggregation; both are unpivoted and united, so no join is
-    needed.  Computing never writes.
+    All seven KPIs come from one scan: a per-customer aggregation (partial
+    before the shuffle, so a customer with a third of all tickets costs one row
+    per map task) carries the sums every KPI needs, and a global aggregation
+    over customers finishes them.  Tickets without a customer form their own
+    group and count everywhere except in CES.  Computing never writes.
     """
     score = F.col("satisfaction_rating")
-    n = nps_columns(score)
-    s = sla_columns(F.col("status"), response_hours(merged))
-    wide = merged.agg(
-        csat_columns(score)["csat"].alias("csat"),
-        n["nps"].alias("nps"),
-        n["promoter_pct"].alias("nps_promoter_pct"),
-        n["detractor_pct"].alias("nps_detractor_pct"),
-        s["sla_compliance_pct"].alias("sla_compliance"),
-        s["avg_response_time_hours"].alias("avg_response_time"),
+    hours = response_hours(merged)
+    resolved = F.col("status") == RESOLVED_STATUS
+    per_customer = merged.groupBy("requester_id").agg(
+        F.count(score).alias("rated"),
+        F.sum(score).alias("score_sum"),
+        F.count_if(score >= 4).alias("promoters"),
+        F.count_if(score <= 2).alias("detractors"),
+        F.count_if(resolved).alias("resolved"),
+        F.count_if(resolved & (hours <= F.lit(float(sla_hours)))).alias("within"),
+        F.sum(F.when(resolved, hours)).alias("hours_sum"),
+        F.count(F.when(resolved, hours)).alias("hours_n"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("status") == repeat_status).alias("r"),
     )
-    effort = ces(merged)
-    long = wide.unpivot([], [c for c in wide.columns], "metric_name", "metric_value").unionByName(
-        effort.unpivot([], ["ces"], "metric_name", "metric_value")
+    customer = F.col("requester_id").isNotNull()
+    rated = F.sum("rated")
+    effort = F.when(customer & (F.col("r") > 0), (F.col("r") + F.col("n")) / F.col("n"))
+    promoter_pct = _pct(F.sum("promoters"), rated)
+    detractor_pct = _pct(F.sum("detractors"), rated)
+    wide = per_customer.agg(
+        F.try_divide(F.sum("score_sum").cast("double"), rated.cast("double")).alias("csat"),
+        (promoter_pct - detractor_pct).alias("nps"),
+        promoter_pct.alias("nps_promoter_pct"),
+        detractor_pct.alias("nps_detractor_pct"),
+        F.coalesce(F.avg(effort), F.avg(F.when(customer, F.col("n"))) / F.lit(10.0)).alias("ces"),
+        _pct(F.sum("within"), F.sum("resolved")).alias("sla_compliance"),
+        F.try_divide(F.sum("hours_sum"), F.sum("hours_n").cast("double")).alias("avg_response_time"),
     )
+    long = wide.unpivot([], KPI_ORDER, "metric_name", "metric_value")
     date = run_date if isinstance(run_date, Column) else utc_literal(run_date)
-    return (
-        long.filter(F.col("metric_value").isNotNull())
-        .select(
-            date.alias("date"),
-            "metric_name",
-            F.col("metric_value").cast("double").alias("metric_value"),
-            F.lit("kpi").alias("category"),
-        )
+    return long.filter(F.col("metric_value").isNotNull()).select(
+        date.alias("date"),
+        "metric_name",
+        F.col("metric_value").cast("double").alias("metric_value"),
+        F.lit("kpi").alias("category"),
     )
 
 
