@@ -113,3 +113,15 @@ def test_empty_inputs_give_nulls(spark):
     s = kpis.sla(empty).first()
     assert all(v is None for v in s.asDict().values())
     assert kpis.kpi_snapshot(merged).count() == 0
+
+
+def test_exact_median_matches_python(spark):
+    import random
+    import statistics
+
+    rng = random.Random(7)
+    for n in [1, 2, 5, 400, 3001]:
+        for dup in (False, True):
+            vals = [float(rng.randint(0, 4)) if dup else rng.random() * 50 for _ in range(n)]
+            df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "h double")
+            assert kpis.exact_median(df, "h", accuracy=50) == pytest.approx(statistics.median(vals), abs=1e-12)

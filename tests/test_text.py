@@ -96,3 +96,25 @@ def test_text_rules_on_odd_rows(spark, folder):
     for row in rows:
         assert row["r"] == text_model.redact(row["feedback"])
         assert row["c"] == text_model.clean(row["feedback"])
+
+
+# Made-up personal data for the test; the expected values are the legacy readings.
+COMPAT_CASES = [
+    (redact_pii, "12345678909", "[PHONE]"),
+    (redact_pii, "4111 1111 1111 1111", "[PHONE] [PHONE]"),
+    (redact_pii, "4111111111111111", "[PHONE]11111"),
+    (redact_pii, "ana@example.com", "[EMAIL]"),
+    (clean_text, "não funciona", "na o funciona"),
+    (clean_text, "<p>ok</p>", "p ok p"),
+    (clean_text, "see https://example.com/a?b=1 now", "see [URL] now"),
+]
+
+
+@pytest.mark.parametrize("fn,value,expected", COMPAT_CASES)
+def test_compat_mode_reproduces_legacy_readings(spark, fn, value, expected):
+    assert _apply(spark, lambda c: fn(c, compat=True), [value]) == [expected]
+
+
+def test_compat_rating_reads_dissatisfied_as_satisfied(spark):
+    assert _apply(spark, lambda c: ratings_text.rating_score(c, compat=True), ["Dissatisfied"]) == [5.0]
+    assert _apply(spark, lambda c: ratings_text.nps_category(c, compat=True), ["dissatisfied"]) == ["promoter"]

@@ -31,6 +31,19 @@ PII_RULES = [
     ("phone", r"(\+55\s?)?(\(?\d{2}\)?\s?)?\d{4,5}[-.\s]?\d{4}", "[PHONE]"),
 ]
 
+# Legacy masks, in their historical order: e-mail, then an unanchored phone
+# pattern, CPF and CNPJ without word boundaries, and cards last.  Their digits
+# and white space are Unicode-wide; they are written out below.
+_UD = r"\p{Nd}"
+_US = r"[\t\n\u000B\f\r\u001C-\u001F \u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+COMPAT_PII_RULES = [
+    ("email", rf"{_B}[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{{2,}}{_B}", "[EMAIL]"),
+    ("phone", rf"(\+55{_US}?)?(\(?{_UD}{{2}}\)?{_US}?)?({_UD}{{4,5}}(?:[-.]|{_US})?{_UD}{{4}})", "[PHONE]"),
+    ("cpf", rf"{_UD}{{3}}\.?{_UD}{{3}}\.?{_UD}{{3}}-?{_UD}{{2}}", "[CPF]"),
+    ("cnpj", rf"{_UD}{{2}}\.?{_UD}{{3}}\.?{_UD}{{3}}/?{_UD}{{4}}-?{_UD}{{2}}", "[CNPJ]"),
+    ("card", rf"{_B}{_UD}{{4}}(?:{_US}|-)?{_UD}{{4}}(?:{_US}|-)?{_UD}{{4}}(?:{_US}|-)?{_UD}{{4}}{_B}", "[CARD]"),
+]
+
 # White space as Python's str.isspace() defines it.
 WHITESPACE_CLASS = r"\t\n\u000B\f\r\u001C-\u001F \u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
@@ -45,15 +58,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def redact_pii(text: Column | str) -> Column:
-    """Mask e-mails, cards, CNPJ, CPF and phones; null gives ''."""
+def redact_pii(text: Column | str, compat: bool = False) -> Column:
+    """Mask e-mails, cards, CNPJ, CPF and phones; null gives ''.
+
+    ``compat=True`` applies the legacy masks and order instead, under
+    which bare tax ids read as phones and cards as two phones.
+    """
     out = F.coalesce(_col(text), F.lit(""))
-    for _, pattern, token in PII_RULES:
+    for _, pattern, token in (COMPAT_PII_RULES if compat else PII_RULES):
         out = F.regexp_replace(out, F.lit(pattern), F.lit(token))
     return out
 
 
-def _accent_folder():
+def _accent_folder(keep_marks: bool = False):
     """Builds the NFKD-and-drop-marks function as a closure.
 
     A closure is shipped to Python workers by value, so executors need only the
@@ -64,6 +81,8 @@ def _accent_folder():
         if value is None or value.isascii():
             return value
         decomposed = unicodedata.normalize("NFKD", value)
+        if keep_marks:
+            return decomposed
         return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
 
     return strip_marks
@@ -72,8 +91,8 @@ def _accent_folder():
 _strip_marks = _accent_folder()
 
 
-def _fold_accents_udf():
-    strip_marks = _accent_folder()
+def _fold_accents_udf(keep_marks: bool = False):
+    strip_marks = _accent_folder(keep_marks)
 
     def fold(texts: pd.Series) -> pd.Series:
         return texts.map(strip_marks, na_action="ignore")
@@ -83,6 +102,8 @@ def _fold_accents_udf():
 
 fold_accents = _fold_accents_udf()
 fold_accents.__doc__ = "Unicode NFKD, then delete nonspacing marks ('não' -> 'nao', 'ﬁ' -> 'fi')."
+decompose = _fold_accents_udf(keep_marks=True)
+decompose.__doc__ = "Unicode NFKD only; the marks stay as separate characters."
 
 
 def fold_accents_python(value: str) -> str:
@@ -90,14 +111,17 @@ def fold_accents_python(value: str) -> str:
     return _strip_marks(value)
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(text: Column | str, compat: bool = False) -> Column:
     """Text normalised for analysis; case kept, HTML tags not removed.
 
     Steps: redact personal data; NFKD and drop nonspacing marks; URLs to
     ``[URL]``; any character that is not a word character, white space or kept
-    punctuation to a space; collapse white space; trim.
+    punctuation to a space; collapse white space; trim.  ``compat=True`` uses
+    the legacy masks and keeps the marks until the symbol step turns
+    them into spaces ('não' -> 'na o').
     """
-    out = fold_accents(redact_pii(text))
+    redacted = redact_pii(text, compat)
+    out = decompose(redacted) if compat else fold_accents(redacted)
     out = F.regexp_replace(out, F.lit(URL_PATTERN), F.lit("[URL]"))
     out = F.regexp_replace(out, F.lit(rf"[^\p{{L}}\p{{N}}_{WHITESPACE_CLASS}{KEPT_PUNCTUATION}]"), F.lit(" "))
     out = F.regexp_replace(out, F.lit(rf"[{WHITESPACE_CLASS}]+"), F.lit(" "))

@@ -112,15 +112,63 @@ def ces(current: DataFrame, repeat_status: int = REPEAT_STATUS) -> DataFrame:
     return per_customer.agg(F.coalesce(F.avg(effort), F.avg("n") / F.lit(10.0)).alias("ces"))
 
 
+def exact_median(values: DataFrame, column: str, accuracy: int = 100_000) -> float | None:
+    """Exact median (mean of the two middle values for an even count) without one task seeing every value.
+
+    ``percentile_approx`` places a bracket around the middle ranks; its rank
+    error is at most count / ``accuracy``, so the bracket [lo, hi] taken a
+    little wider holds both middle values.  Only the distinct values inside
+    the bracket (about 6 * count / ``accuracy``) are gathered, with their
+    counts, and the middle ranks are found among them after the count of
+    values below the bracket.
+    """
+    v = F.col(column)
+    margin = 2.0 / accuracy
+    stats = values.filter(v.isNotNull()).agg(
+        F.count(v).alias("n"),
+        F.percentile_approx(v, F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin))),
+                            F.lit(accuracy)).alias("q"),
+    ).first()
+    n = stats["n"]
+    if not n:
+        return None
+    lo, hi = stats["q"]
+    below = values.filter(v < lo).count()
+    bracket = sorted(
+        (r[0], r[1]) for r in values.filter((v >= lo) & (v <= hi)).groupBy(v).count().collect()
+    )
+    wanted = [(n - 1) // 2 - below, n // 2 - below]
+    found, seen = [], 0
+    for value, count in bracket:
+        while len(found) < 2 and seen + count > wanted[len(found)]:
+            found.append(value)
+        seen += count
+        if len(found) == 2:
+            break
+    if len(found) < 2:
+        raise ArithmeticError("median bracket missed the middle ranks")
+    return (float(found[0]) + float(found[1])) / 2.0
+
+
 def sla(current: DataFrame, sla_hours: float = 24.0, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
     """SLA over resolved tickets: mean and median hours, share within ``sla_hours``.
 
-    ``approx`` swaps the exact median, which gathers the distinct values in one
-    task, for ``percentile_approx`` with relative rank error 1 / ``accuracy``.
+    The exact median comes from :func:`exact_median`; ``approx`` uses
+    ``percentile_approx`` with rank error 1 / ``accuracy`` instead, in the same
+    aggregation as the other columns.
     """
     status = F.col("status") if "status" in current.columns else None
-    cols = sla_columns(status, response_hours(current), sla_hours, approx, accuracy)
-    return current.agg(*[v.alias(k) for k, v in cols.items()])
+    hours = response_hours(current)
+    cols = sla_columns(status, hours, sla_hours, True, accuracy)
+    out = current.agg(*[v.alias(k) for k, v in cols.items()])
+    if approx:
+        return out
+    resolved = current.select(hours.alias("h"), (status == RESOLVED_STATUS if status is not None else F.lit(True)).alias("r"))
+    median = exact_median(resolved.filter(F.col("r")), "h")
+    return out.withColumn(
+        "median_response_time_hours",
+        F.when(F.col("total_resolved_tickets").isNotNull(), F.lit(median).cast("double")),
+    )
 
 
 def tag_pieces(tags: Column) -> Column:
