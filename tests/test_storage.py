@@ -146,3 +146,32 @@ def test_stream_intake_equals_batch_after_restart(spark):
     ingest_available(spark, os.path.join(landing, "*"), table, ckpt, max_files_per_trigger=1)
     got = {r["id"]: r["subject"] for r in spark.read.parquet(table).collect()}
     assert got == {1: "a", 2: "c", 3: None, 4: "e"}
+
+
+def test_offline_run_stages(spark, tiny_dir):
+    from ticketlens.operators import models
+    from ticketlens.operators.features import CHURN_FEATURES, SATISFACTION_FEATURES
+    from ticketlens.plans.offline import offline_run
+
+    out = _scratch()
+    old = readers.scan_kpi_history(spark, tiny_dir)
+    rows = offline_run(
+        spark,
+        out,
+        readers.scan_tickets(spark, tiny_dir),
+        readers.scan_ratings(spark, tiny_dir),
+        readers.scan_contacts(spark, tiny_dir),
+        readers.scan_agents(spark, tiny_dir),
+        old,
+    )
+    assert 0 < rows.count() <= 7
+    scored = read_curated(spark, os.path.join(out, "scored_tickets"))
+    assert scored.filter(~F.col("sentiment_label").isin("positive", "negative", "neutral")).count() == 0
+    assert scored.filter((F.col("sentiment_score") < 0) | (F.col("sentiment_score") > 1)).count() == 0
+    assert scored.count() == read_curated(spark, os.path.join(out, "tickets")).count()
+    history = read_curated(spark, os.path.join(out, "kpi_history"))
+    assert history.count() == old.count() + rows.count()
+    assert models.feature_names(models.load(os.path.join(out, "models", "churn"))) == CHURN_FEATURES
+    assert models.feature_names(models.load(os.path.join(out, "models", "satisfaction"))) == SATISFACTION_FEATURES
+    for name in ("status_distribution", "sentiment_distribution", "rating_distribution"):
+        assert read_curated(spark, os.path.join(out, "reports", name)).count() > 0

@@ -17,7 +17,7 @@ from ticketlens.operators import enrich, etl, kpis
 from ticketlens.operators.current import current_tickets
 from ticketlens.plans import collection, offline
 from ticketlens.plans.etl import etl_run, read_curated_tickets
-from ticketlens.session import new_run_dir
+from ticketlens.session import model_dir, new_run_dir
 from ticketlens.sources import readers, schemas
 from ticketlens.sources.writers import (
     append_metrics,
@@ -109,6 +109,7 @@ def offline_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
         readers.scan_contacts(spark, data_dir),
         readers.scan_agents(spark, data_dir),
         readers.scan_kpi_history(spark, data_dir),
+        model_root=model_dir(spark, data_dir, "offline-run"),
     )
 
 

@@ -37,12 +37,18 @@ def _sentiment_model(spark: SparkSession, curated: DataFrame, path: str):
 
 
 def offline_run(spark: SparkSession, out_dir: str, tickets: DataFrame, ratings: DataFrame, contacts: DataFrame,
-                agents: DataFrame, history: DataFrame, run_date: _dt.datetime = kpis.DEFAULT_RUN_DATE) -> DataFrame:
-    """Runs every stage and returns the KPI rows appended to the history."""
+                agents: DataFrame, history: DataFrame, run_date: _dt.datetime = kpis.DEFAULT_RUN_DATE,
+                model_root: str | None = None) -> DataFrame:
+    """Runs every stage and returns the KPI rows appended to the history.
+
+    Models are loaded from ``model_root`` (default: ``out_dir/models``) when
+    saved there, else fitted and saved there.
+    """
+    model_root = model_root or os.path.join(out_dir, "models")
     etl_run(out_dir, tickets, ratings, contacts, agents)
     curated = read_curated_tickets(spark, out_dir)
 
-    model = _sentiment_model(spark, curated, os.path.join(out_dir, "models", "sentiment"))
+    model = _sentiment_model(spark, curated, os.path.join(model_root, "sentiment"))
     scored = sentiment.score(model, curated.withColumn("text", F.col("cleaned_text"))).drop("text")
     scored_path = write_table(scored, os.path.join(out_dir, "scored_tickets"))
     scored = read_curated(spark, scored_path)
@@ -60,8 +66,8 @@ def offline_run(spark: SparkSession, out_dir: str, tickets: DataFrame, ratings:
         train, _ = models.split_satisfaction_rows(sat_rows)
         return models.fit_regressor(train, features.SATISFACTION_FEATURES, "satisfaction")
 
-    models.load_or_train(os.path.join(out_dir, "models", "churn"), fit_churn, spark)
-    models.load_or_train(os.path.join(out_dir, "models", "satisfaction"), fit_satisfaction, spark)
+    models.load_or_train(os.path.join(model_root, "churn"), fit_churn, spark)
+    models.load_or_train(os.path.join(model_root, "satisfaction"), fit_satisfaction, spark)
 
     history_path = os.path.join(out_dir, "kpi_history")
     if not path_exists(spark, history_path):
