@@ -118,3 +118,26 @@ def test_compat_mode_reproduces_legacy_readings(spark, fn, value, expected):
 def test_compat_rating_reads_dissatisfied_as_satisfied(spark):
     assert _apply(spark, lambda c: ratings_text.rating_score(c, compat=True), ["Dissatisfied"]) == [5.0]
     assert _apply(spark, lambda c: ratings_text.nps_category(c, compat=True), ["dissatisfied"]) == ["promoter"]
+
+
+def test_cleaning_matches_python_on_random_unicode(spark):
+    import random
+
+    rng = random.Random(11)
+    pools = [
+        (0x20, 0x7E), (0xA0, 0x24F), (0x300, 0x36F), (0x370, 0x3FF), (0x400, 0x4FF), (0x1E00, 0x1EFF),
+        (0x2000, 0x215F), (0x2460, 0x24FF), (0x3300, 0x33FF), (0xAC00, 0xAC40), (0xFB00, 0xFB06),
+        (0xFF01, 0xFF5E), (0x1D400, 0x1D4FF), (0x1F600, 0x1F64F),
+    ]
+    texts = []
+    for _ in range(3000):
+        n = rng.randint(0, 40)
+        chars = []
+        for _ in range(n):
+            lo, hi = rng.choice(pools)
+            chars.append(chr(rng.randint(lo, hi)))
+        texts.append("".join(chars))
+    texts += ["não", "ﬁm", "１２３", "㎏", "½", "한국어", "𝐀𝐁𝐂", "é", "İstanbul"]
+    got = _apply(spark, clean_text, texts)
+    for t, g in zip(texts, got):
+        assert g == text_model.clean(t), repr(t)

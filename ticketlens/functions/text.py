@@ -11,6 +11,7 @@ underscore) so it means the same on every JVM version.
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
 import pandas as pd
@@ -111,6 +112,60 @@ def fold_accents_python(value: str) -> str:
     return _strip_marks(value)
 
 
+def _class_of(code_points: list[int]) -> str:
+    ranges: list[list[int]] = []
+    for cp in code_points:
+        if ranges and ranges[-1][1] == cp - 1:
+            ranges[-1][1] = cp
+        else:
+            ranges.append([cp, cp])
+    body = "".join(f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges)
+    return f"[{body}]"
+
+
+# Characters below this code point (Latin-1 and Latin Extended-A/B) fold in the JVM.
+JVM_FOLD_LIMIT = 0x250
+
+
+@functools.lru_cache(maxsize=1)
+def decomposition_tables(limit: int = JVM_FOLD_LIMIT) -> tuple[str, str, str]:
+    """Tables derived from the Unicode database by one rule: NFKD, then drop nonspacing marks.
+
+    Returns (from, to, python_class) for characters below ``limit``: the ones
+    that fold to one other character (for ``translate``), and a regex class
+    matching any character that folds to several characters or lies at or
+    above ``limit`` (left to Python).  No nonspacing mark lies below ``limit``.
+    """
+    source, target, python_side = [], [], []
+    for cp in range(0x80, limit):
+        ch = chr(cp)
+        folded = "".join(x for x in unicodedata.normalize("NFKD", ch) if unicodedata.category(x) != "Mn")
+        if folded == ch:
+            continue
+        if len(folded) == 1:
+            source.append(ch)
+            target.append(folded)
+        else:
+            python_side.append(cp)
+    wide = f"\\x{{{limit:X}}}-\\x{{10FFFF}}"
+    return "".join(source), "".join(target), _class_of(python_side)[:-1] + wide + "]"
+
+
+def fold_accents_column(text: Column) -> Column:
+    """NFKD and mark deletion, in the JVM for rows written in Latin letters.
+
+    Rows whose characters all lie below U+0250 and fold to one character each
+    are translated by a JVM expression.  Only rows holding another character
+    (combining marks, other scripts, symbols such as emoji or fullwidth forms,
+    ligatures) are sent to the Python function; every other row passes it a
+    null, so its text does not cross to Python.
+    """
+    source, target, python_class = decomposition_tables()
+    needs_python = F.coalesce(text.rlike(python_class), F.lit(False))
+    jvm = F.translate(text, source, target)
+    return F.when(needs_python, fold_accents(F.when(needs_python, text))).otherwise(jvm)
+
+
 def clean_text(text: Column | str, compat: bool = False) -> Column:
     """Text normalised for analysis; case kept, HTML tags not removed.
 
@@ -121,7 +176,7 @@ def clean_text(text: Column | str, compat: bool = False) -> Column:
     them into spaces ('não' -> 'na o').
     """
     redacted = redact_pii(text, compat)
-    out = decompose(redacted) if compat else fold_accents(redacted)
+    out = decompose(redacted) if compat else fold_accents_column(redacted)
     out = F.regexp_replace(out, F.lit(URL_PATTERN), F.lit("[URL]"))
     out = F.regexp_replace(out, F.lit(rf"[^\p{{L}}\p{{N}}_{WHITESPACE_CLASS}{KEPT_PUNCTUATION}]"), F.lit(" "))
     out = F.regexp_replace(out, F.lit(rf"[{WHITESPACE_CLASS}]+"), F.lit(" "))
