@@ -59,16 +59,35 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _mask_chain(text: Column, rules) -> Column:
+    out = text
+    for _, pattern, token in rules:
+        out = F.regexp_replace(out, F.lit(pattern), F.lit(token))
+    return out
+
+
 def redact_pii(text: Column | str, compat: bool = False) -> Column:
     """Mask e-mails, cards, CNPJ, CPF and phones; null gives ''.
 
     ``compat=True`` applies the legacy masks and order instead, under
     which bare tax ids read as phones and cards as two phones.
+
+    Every mask but the e-mail one needs a run of three ASCII digits and the
+    e-mail mask needs an '@'; the tokens add neither, so rows without them skip
+    the regular expressions (most free text has no personal data).
     """
-    out = F.coalesce(_col(text), F.lit(""))
-    for _, pattern, token in (COMPAT_PII_RULES if compat else PII_RULES):
-        out = F.regexp_replace(out, F.lit(pattern), F.lit(token))
-    return out
+    raw = F.coalesce(_col(text), F.lit(""))
+    rules = COMPAT_PII_RULES if compat else PII_RULES
+    if compat:
+        return _mask_chain(raw, rules)
+    email_rules = [r for r in rules if r[0] == "email"]
+    has_digits = raw.rlike("[0-9]{3}")
+    has_at = raw.contains("@")
+    return (
+        F.when(has_digits, _mask_chain(raw, rules))
+        .when(has_at, _mask_chain(raw, email_rules))
+        .otherwise(raw)
+    )
 
 
 def _accent_folder(keep_marks: bool = False):
