@@ -124,4 +124,6 @@ def test_exact_median_matches_python(spark):
         for dup in (False, True):
             vals = [float(rng.randint(0, 4)) if dup else rng.random() * 50 for _ in range(n)]
             df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "h double")
-            assert kpis.exact_median(df, "h", accuracy=50) == pytest.approx(statistics.median(vals), abs=1e-12)
+            for limit in (1, 10**6):
+                got = kpis.exact_median(df, "h", accuracy=50, max_gather=limit)
+                assert got == pytest.approx(statistics.median(vals), abs=1e-12)

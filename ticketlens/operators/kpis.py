@@ -112,32 +112,40 @@ def ces(current: DataFrame, repeat_status: int = REPEAT_STATUS) -> DataFrame:
     return per_customer.agg(F.coalesce(F.avg(effort), F.avg("n") / F.lit(10.0)).alias("ces"))
 
 
-def exact_median(values: DataFrame, column: str, accuracy: int = 100_000) -> float | None:
+def exact_median(values: DataFrame, column: str, accuracy: int = 100_000, max_gather: int = 1_000_000) -> float | None:
     """Exact median (mean of the two middle values for an even count) without one task seeing every value.
 
     ``percentile_approx`` places a bracket around the middle ranks; its rank
     error is at most count / ``accuracy``, so the bracket [lo, hi] taken a
-    little wider holds both middle values.  Only the distinct values inside
-    the bracket (about 6 * count / ``accuracy``) are gathered, with their
-    counts, and the middle ranks are found among them after the count of
-    values below the bracket.
+    little wider holds both middle values.  While the bracket still holds more
+    than ``max_gather`` values it is narrowed the same way inside itself; then
+    only its distinct values, with their counts, are gathered and the middle
+    ranks found among them after the count of values below the bracket.
     """
     v = F.col(column)
-    margin = 2.0 / accuracy
-    stats = values.filter(v.isNotNull()).agg(
-        F.count(v).alias("n"),
-        F.percentile_approx(v, F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin))),
-                            F.lit(accuracy)).alias("q"),
-    ).first()
-    n = stats["n"]
+    rows = values.filter(v.isNotNull())
+    n = rows.count()
     if not n:
         return None
-    lo, hi = stats["q"]
-    below = values.filter(v < lo).count()
-    bracket = sorted(
-        (r[0], r[1]) for r in values.filter((v >= lo) & (v <= hi)).groupBy(v).count().collect()
-    )
-    wanted = [(n - 1) // 2 - below, n // 2 - below]
+    targets = [(n - 1) // 2, n // 2]
+    below, inside, window = 0, n, rows
+    while True:
+        lo_rank = (targets[0] - below) / inside
+        hi_rank = (targets[1] - below) / inside
+        margin = 2.0 / accuracy
+        lo, hi = window.agg(
+            F.percentile_approx(
+                v, F.array(F.lit(max(0.0, lo_rank - margin)), F.lit(min(1.0, hi_rank + margin))), F.lit(accuracy)
+            )
+        ).first()[0]
+        counts = window.agg(F.count_if(v < lo).alias("b"), F.count_if((v >= lo) & (v <= hi)).alias("i")).first()
+        before = inside
+        below, inside = below + counts["b"], counts["i"]
+        window = window.filter((v >= lo) & (v <= hi))
+        if inside <= max_gather or lo == hi or inside >= before:
+            break
+    bracket = sorted((r[0], r[1]) for r in window.groupBy(v).count().collect())
+    wanted = [t - below for t in targets]
     found, seen = [], 0
     for value, count in bracket:
         while len(found) < 2 and seen + count > wanted[len(found)]:
