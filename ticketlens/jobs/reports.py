@@ -60,3 +60,7 @@ def ratings_filtered_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_conversations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.ticket_conversations(latest_details(readers.scan_ticket_details(spark, data_dir)))
+
+
+def agent_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.agent_workload(load_merged_tickets(spark, data_dir), readers.scan_agents(spark, data_dir))

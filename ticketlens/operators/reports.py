@@ -133,6 +133,45 @@ def enrichment_coverage(enriched: DataFrame) -> DataFrame:
     )
 
 
+def agent_workload(merged: DataFrame, agents: DataFrame) -> DataFrame:
+    """Per agent: tickets handled, resolved share, mean response hours of resolved tickets, CSAT.
+
+    Tickets are grouped by responder with partial aggregation; the result is
+    joined with the agent list, so agents without tickets appear with zero
+    tickets and responders no longer listed appear with ``listed`` false.
+    """
+    from ticketlens.operators.kpis import RESOLVED_STATUS, response_hours
+
+    resolved = F.col("status") == RESOLVED_STATUS
+    hours = response_hours(merged)
+    per_agent = (
+        merged.filter(F.col("responder_id").isNotNull())
+        .groupBy(F.col("responder_id").alias("agent_id"))
+        .agg(
+            F.count(F.lit(1)).alias("tickets"),
+            F.count_if(resolved).alias("resolved"),
+            F.avg(F.when(resolved, hours)).alias("avg_response_hours"),
+            F.avg(F.col("satisfaction_rating").cast("double")).alias("csat"),
+            F.count("satisfaction_rating").alias("rated"),
+        )
+    )
+    listed = agents.select(F.col("id").alias("agent_id"), F.col("name").alias("agent_name"),
+                           F.col("email").alias("agent_email")).dropDuplicates(["agent_id"])
+    joined = per_agent.join(listed.withColumn("listed", F.lit(True)), "agent_id", "full_outer")
+    return joined.select(
+        "agent_id",
+        "agent_name",
+        "agent_email",
+        F.coalesce(F.col("listed"), F.lit(False)).alias("listed"),
+        F.coalesce(F.col("tickets"), F.lit(0)).alias("tickets"),
+        F.coalesce(F.col("resolved"), F.lit(0)).alias("resolved"),
+        F.try_divide(F.col("resolved").cast("double") * 100.0, F.col("tickets").cast("double")).alias("resolved_pct"),
+        "avg_response_hours",
+        "csat",
+        F.coalesce(F.col("rated"), F.lit(0)).alias("rated"),
+    )
+
+
 def filter_options(current: DataFrame) -> DataFrame:
     """Distinct status names (code-point order) and priorities (numeric order), numbered from 1."""
     names = (
@@ -193,3 +232,15 @@ p AS (SELECT DISTINCT priority AS v FROM current_tickets WHERE priority IS NOT N
 SELECT 'status' AS kind, v AS value, row_number() OVER (ORDER BY v COLLATE C)::INTEGER AS position FROM n
 UNION ALL
 SELECT 'priority', CAST(v AS VARCHAR), row_number() OVER (ORDER BY v)::INTEGER FROM p"""
+
+AGENT_WORKLOAD_SQL = f"""WITH {CURRENT_TICKETS_CTE},{LATEST_RATING_CTE},{MERGED_TICKETS_CTE},
+w AS (SELECT responder_id AS agent_id, count(*) AS tickets, count(*) FILTER (WHERE status = 4) AS resolved,
+             avg(CASE WHEN status = 4 THEN (epoch_us({iso_sql('updated_at')}) - epoch_us({iso_sql('created_at')})) / 3600000000.0 END) AS avg_response_hours,
+             avg(satisfaction_rating)::DOUBLE AS csat, count(satisfaction_rating) AS rated
+      FROM merged WHERE responder_id IS NOT NULL GROUP BY responder_id),
+a AS (SELECT DISTINCT ON (id) id AS agent_id, name AS agent_name, email AS agent_email FROM agents)
+SELECT coalesce(w.agent_id, a.agent_id) AS agent_id, a.agent_name, a.agent_email, a.agent_id IS NOT NULL AS listed,
+       coalesce(w.tickets, 0) AS tickets, coalesce(w.resolved, 0) AS resolved,
+       CASE WHEN w.tickets > 0 THEN 100.0 * w.resolved / w.tickets END AS resolved_pct,
+       w.avg_response_hours, w.csat, coalesce(w.rated, 0) AS rated
+FROM w FULL OUTER JOIN a ON w.agent_id = a.agent_id"""
