@@ -64,3 +64,8 @@ def ticket_conversations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.agent_workload(load_merged_tickets(spark, data_dir), readers.scan_agents(spark, data_dir))
+
+
+def first_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = latest_details(readers.scan_ticket_details(spark, data_dir))
+    return selection.first_response(load_current_tickets(spark, data_dir), latest)

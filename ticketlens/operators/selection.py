@@ -44,6 +44,32 @@ def ticket_explorer(current: DataFrame, statuses=("Open", "Pending"), priorities
     )
 
 
+def first_reply_at(conversations: Column) -> Column:
+    """Earliest parsed time of a public agent message (not incoming, not private) in a conversation list.
+
+    Evaluated inside each row with array functions, so it needs no explode and
+    no shuffle.
+    """
+    replies = F.filter(conversations, lambda m: (~m["incoming"]) & (~m["private"]))
+    return F.array_min(F.transform(replies, lambda m: parse_iso(m["created_at"])))
+
+
+def first_response(current: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per current ticket: the first public agent reply and the hours to it from creation.
+
+    Tickets without details or without a reply get nulls.
+    """
+    from ticketlens.functions.timestamps import as_timestamp, hours_between
+
+    replies = latest.select(F.col("id").alias("_rid"), first_reply_at(F.col("conversations")).alias("first_response_at"))
+    joined = current.join(replies, current["id"] == replies["_rid"], "left")
+    return joined.select(
+        "id",
+        "first_response_at",
+        hours_between(as_timestamp(current, "created_at"), F.col("first_response_at")).alias("first_response_hours"),
+    )
+
+
 def ticket_conversations(latest: DataFrame) -> DataFrame:
     """One row per message of each ticket's latest detail row, with its position from 0."""
     exploded = latest.select(F.col("id").alias("ticket_id"), F.posexplode("conversations").alias("position", "m"))
@@ -81,3 +107,12 @@ SELECT ticket_id, position::INTEGER AS position, conversations[position + 1].id
        conversations[position + 1].private AS private, conversations[position + 1].body_text AS body_text,
        {iso_sql('conversations[position + 1].created_at')} AS created_at
 FROM m"""
+
+FIRST_RESPONSE_SQL = f"""WITH {CURRENT_TICKETS_CTE},{LATEST_DETAILS_CTE},
+r AS (SELECT id AS rid, list_min(list_transform(
+        list_filter(conversations, lambda m: NOT m.incoming AND NOT m.private),
+        lambda m: {iso_sql('m.created_at')})) AS first_response_at
+      FROM latest_details)
+SELECT t.id, r.first_response_at,
+       (epoch_us(r.first_response_at) - epoch_us({iso_sql('t.created_at')})) / 3600000000.0 AS first_response_hours
+FROM current_tickets t LEFT JOIN r ON t.id = r.rid"""
