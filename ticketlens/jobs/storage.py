@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.jobs.common import load_current_tickets
 from ticketlens.operators import enrich, etl, kpis
-from ticketlens.operators.current import current_tickets
+from ticketlens.operators.current import TICKET_TIE_BREAK, current_tickets
 from ticketlens.plans import collection, offline
 from ticketlens.plans.etl import etl_run, read_curated_tickets
 from ticketlens.session import model_dir, new_run_dir
@@ -130,3 +130,19 @@ def reenrich_saved_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     dist, _ = collection.ratings_collection(readers.scan_ratings(spark, data_dir), new_run_dir(spark, "ratings"))
     return dist
+
+
+# ---- DuckDB checks over views named like the tables ----
+
+_EARLIEST_ORDER = "fetched_at ASC NULLS LAST, " + ", ".join(f"{c} ASC NULLS LAST" for c in ["updated_at", *TICKET_TIE_BREAK])
+
+APPEND_NEW_TICKETS_SQL = f"""WITH
+saved AS (SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_EARLIEST_ORDER}) AS _rn
+  FROM tickets WHERE fetched_at < TIMESTAMPTZ '2026-01-01 00:00:00+00') WHERE _rn = 1),
+batch AS (SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_EARLIEST_ORDER}) AS _rn
+  FROM tickets WHERE fetched_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00') WHERE _rn = 1),
+out AS (SELECT * FROM saved UNION ALL SELECT * FROM batch WHERE id NOT IN (SELECT id FROM saved))
+SELECT id, subject, status, priority, created_at, updated_at, requester_id, responder_id,
+       timezone('UTC', fetched_at) AS fetched_at FROM out"""

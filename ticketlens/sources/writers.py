@@ -94,7 +94,7 @@ def earliest_per_id(rows: DataFrame, key: str = "id", order: str = "fetched_at")
     """The earliest row of each id by ``order``; ties settle on the remaining scalar columns."""
     from ticketlens.operators.current import TICKET_TIE_BREAK
 
-    tie = [F.col(c).asc_nulls_last() for c in TICKET_TIE_BREAK if c in rows.columns]
+    tie = [F.col(c).asc_nulls_last() for c in ["updated_at", *TICKET_TIE_BREAK] if c in rows.columns]
     w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last(), *tie)
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
