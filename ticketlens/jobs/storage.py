@@ -146,3 +146,21 @@ batch AS (SELECT * EXCLUDE (_rn) FROM (
 out AS (SELECT * FROM saved UNION ALL SELECT * FROM batch WHERE id NOT IN (SELECT id FROM saved))
 SELECT id, subject, status, priority, created_at, updated_at, requester_id, responder_id,
        timezone('UTC', fetched_at) AS fetched_at FROM out"""
+
+_TICKET_COLUMNS = (
+    "id, subject, description, status, priority, type, created_at, updated_at, due_by, fr_due_by, "
+    "requester_id, responder_id, group_id, tags, custom_fields, timezone('UTC', fetched_at) AS fetched_at"
+)
+
+SCAN_TICKETS_SQL = f"SELECT {_TICKET_COLUMNS} FROM tickets"
+
+JSON_SNAPSHOT_SQL = SCAN_TICKETS_SQL
+
+SCAN_CONTACTS_SQL = "SELECT * FROM contacts"
+
+SCAN_RATINGS_SQL = "SELECT * FROM ratings"
+
+INCREMENTAL_INGEST_SQL = f"""SELECT {_TICKET_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_EARLIEST_ORDER}, array_to_string(tags, ',') ASC NULLS LAST,
+    (custom_fields IS NULL) ASC) AS _rn
+  FROM tickets) WHERE _rn = 1"""

@@ -350,3 +350,11 @@ SELECT count(*) AS total_tickets, count(*) FILTER (WHERE status = 4) AS resolved
          100.0 * count(*) FILTER (WHERE satisfaction_rating >= 4) / count(satisfaction_rating)
          - 100.0 * count(*) FILTER (WHERE satisfaction_rating <= 2) / count(satisfaction_rating) END AS nps
 FROM merged"""
+
+METRICS_HISTORY_SQL = f"""WITH snap AS ({KPI_SNAPSHOT_SQL})
+SELECT id, timezone('UTC', date) AS date, metric_name, metric_value, category FROM kpi_history
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM kpi_history) + row_number() OVER (
+         ORDER BY {" ".join(["CASE metric_name"] + [f"WHEN '{k}' THEN {i}" for i, k in enumerate(KPI_ORDER)] + ["END"])}) AS id,
+       date, metric_name, metric_value, category
+FROM snap"""

@@ -95,6 +95,10 @@ def earliest_per_id(rows: DataFrame, key: str = "id", order: str = "fetched_at")
     from ticketlens.operators.current import TICKET_TIE_BREAK
 
     tie = [F.col(c).asc_nulls_last() for c in ["updated_at", *TICKET_TIE_BREAK] if c in rows.columns]
+    if "tags" in rows.columns and rows.schema["tags"].dataType.typeName() == "array":
+        tie.append(F.array_join("tags", ",").asc_nulls_last())
+    if "custom_fields" in rows.columns:
+        tie.append(F.col("custom_fields").isNull().asc())
     w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last(), *tie)
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
