@@ -153,3 +153,10 @@ SELECT id, CASE WHEN n IS NULL THEN NULL WHEN n >= 4 THEN 'promoter' WHEN n <= 2
 FROM n"""
 
 FLATTEN_TAGS_SQL = """SELECT DISTINCT ON (id) id, array_to_string(tags, ', ') AS tags_text FROM contacts"""
+
+CUSTOM_FIELDS_JSON_SQL = """SELECT DISTINCT ON (id) id, CAST(to_json(custom_fields) AS VARCHAR) AS custom_fields_json FROM contacts"""
+
+PROCESS_CONTACTS_SQL = f"""SELECT DISTINCT ON (id) id, name, email, phone, mobile, company_id,
+  {iso_sql('created_at')} AS created_at, {iso_sql('updated_at')} AS updated_at,
+  array_to_string(tags, ', ') AS tags, CAST(to_json(custom_fields) AS VARCHAR) AS custom_fields
+FROM contacts"""
