@@ -175,3 +175,11 @@ def test_offline_run_stages(spark, tiny_dir):
     assert models.feature_names(models.load(os.path.join(out, "models", "satisfaction"))) == SATISFACTION_FEATURES
     for name in ("status_distribution", "sentiment_distribution", "rating_distribution"):
         assert read_curated(spark, os.path.join(out, "reports", name)).count() > 0
+
+
+def test_ratings_collection_counts(spark, small_dir):
+    ratings = readers.scan_ratings(spark, small_dir)
+    dist, counts = collection.ratings_collection(ratings, os.path.join(_scratch(), "ratings"))
+    assert counts["ratings"] == ratings.select("id").distinct().count()
+    assert counts["rated_tickets"] == ratings.select("ticket_id").distinct().count()
+    assert sum(r["pct"] for r in dist.collect()) <= 100.0 + 1e-9

@@ -128,7 +128,10 @@ def reenrich_saved_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    dist, _ = collection.ratings_collection(readers.scan_ratings(spark, data_dir), new_run_dir(spark, "ratings"))
+    import logging
+
+    dist, counts = collection.ratings_collection(readers.scan_ratings(spark, data_dir), new_run_dir(spark, "ratings"))
+    logging.getLogger("ticketlens").info("ratings landed: %(ratings)s, distinct rated tickets: %(rated_tickets)s", counts)
     return dist
 
 

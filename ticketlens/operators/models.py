@@ -174,6 +174,15 @@ def cross_validate(train: DataFrame, features: list[str], label: str, task: str,
     return scores
 
 
+def report_mean(scores: DataFrame, column: str, label: str) -> float | None:
+    """The mean of ``column`` over all rows, logged under ``label`` and returned."""
+    import logging
+
+    value = scores.agg(F.avg(column)).first()[0]
+    logging.getLogger("ticketlens").info("%s: %s", label, value)
+    return value
+
+
 def mean_and_deviation(values: list[float | None]) -> tuple[float | None, float | None]:
     """Mean and population deviation of the non-null values."""
     vals = [v for v in values if v is not None]
