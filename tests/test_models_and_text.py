@@ -182,3 +182,22 @@ def test_lime_tabular_recovers_a_linear_scorer(spark):
         expected = {"a": 2.0 * sd["a"], "b": -3.0 * sd["b"], "c": 0.0}[r["feature"]]
         assert r["weight"] == pytest.approx(expected, abs=1e-6)
         assert r["local_prediction"] == pytest.approx(r["prediction"], abs=1e-6)
+
+
+def _planted_scorer(model, df):
+    great = F.when(F.col("text").contains("great"), 1.0).otherwise(0.0)
+    return df.withColumns({"p_positive": 0.1 + 0.8 * great, "p_negative": 0.45 - 0.4 * great,
+                           "p_neutral": 0.45 - 0.4 * great})
+
+
+def test_lime_text_finds_the_planted_word(spark):
+    # Made-up ticket texts for the test.
+    docs = spark.createDataFrame(
+        [(1, "the support was great and fast today"), (2, "slow reply but great refund process overall")],
+        "id bigint, text string",
+    )
+    out = explain.lime_text(None, docs, _planted_scorer, sentiment.CLASSES, num_samples=200).collect()
+    for i in (1, 2):
+        rows = sorted((r for r in out if r["id"] == i), key=lambda r: r["rank"])
+        assert rows[0]["word"] == "great" and rows[0]["class"] == "positive" and rows[0]["weight"] > 0.5
+        assert all(abs(r["weight"]) < 0.1 for r in rows[1:])
