@@ -183,3 +183,33 @@ def test_ratings_collection_counts(spark, small_dir):
     assert counts["ratings"] == ratings.select("id").distinct().count()
     assert counts["rated_tickets"] == ratings.select("ticket_id").distinct().count()
     assert sum(r["pct"] for r in dist.collect()) <= 100.0 + 1e-9
+
+
+def test_json_pages_read_with_declared_schema(spark):
+    import json
+
+    from ticketlens.sources.readers import read_json_pages
+
+    # Made-up landed list pages for the test: arrays of records, one field missing, one extra.
+    pages = [
+        [
+            {"id": 1, "subject": "Pedido atrasado", "status": 2, "tags": [], "custom_fields": {},
+             "created_at": "2025-01-01T10:00:00Z", "fetched_at": "2025-01-01T11:00:00.123456Z", "extra": 5},
+            {"id": 2, "subject": None, "status": 4, "tags": ["app", " App "], "custom_fields": {"cf_canal": None}},
+        ],
+        [{"id": 3, "subject": "Não recebi", "priority": 3, "requester_id": 48000000001}],
+    ]
+    folder = os.path.join(_scratch(), "pages")
+    os.makedirs(folder)
+    for i, page in enumerate(pages):
+        with open(os.path.join(folder, f"page-{i}.json"), "w", encoding="utf-8") as fh:
+            json.dump(page, fh, ensure_ascii=False, indent=2)
+    df = read_json_pages(spark, folder, "tickets")
+    assert df.schema == schemas.TICKETS
+    rows = {r["id"]: r for r in df.collect()}
+    assert set(rows) == {1, 2, 3}
+    assert rows[1]["tags"] == [] and rows[1]["custom_fields"] == {}
+    assert rows[1]["fetched_at"] == dt.datetime(2025, 1, 1, 11, 0, 0, 123456)
+    assert rows[2]["subject"] is None and rows[2]["tags"] == ["app", " App "]
+    assert rows[2]["custom_fields"] == {"cf_canal": None}
+    assert rows[3]["subject"] == "Não recebi" and rows[3]["status"] is None
