@@ -3,7 +3,7 @@
 Each report groups by a low-cardinality key (status, priority, label, day), so
 the aggregation is partial before the shuffle.  Shares divide by all rows,
 including those whose key is null; the total comes from the grouped result
-itself (a window over the few groups), never from a join.
+itself (a scalar subquery), never from a join.
 """
 
 from __future__ import annotations
@@ -18,8 +18,12 @@ from ticketlens.operators.ratings import LATEST_RATING_CTE, MERGED_TICKETS_CTE
 
 
 def _share_of_all(grouped: DataFrame, key: str) -> DataFrame:
-    """Adds pct = 100 * count / sum of all counts (null-key group included), then drops the null key."""
-    total = F.sum("count").over(Window.partitionBy(F.lit(0)))
+    """Adds pct = 100 * count / sum of all counts (null-key group included), then drops the null key.
+
+    The total is a scalar subquery over the grouped counts, so no step gathers
+    the groups into one partition.
+    """
+    total = grouped.agg(F.sum("count").alias("t")).select("t").scalar()
     return (
         grouped.withColumn("pct", F.col("count").cast("double") * 100.0 / total)
         .filter(F.col(key).isNotNull())
