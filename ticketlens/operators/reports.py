@@ -38,6 +38,7 @@ def _count_by(df: DataFrame, key: Column | str, name: str) -> DataFrame:
 def status_distribution(current: DataFrame) -> DataFrame:
     """Count and share by status name, largest first (ties by name), with position."""
     grouped = _share_of_all(_count_by(current, codes.status_name("status"), "status_name"), "status_name")
+    # Positions rank the few distinct status names in one ordered pass.
     order = Window.partitionBy(F.lit(0)).orderBy(F.col("count").desc(), F.col("status_name").asc())
     return grouped.withColumn("position", F.row_number().over(order)).select(
         "status_name", "count", "pct", "position"
@@ -177,7 +178,10 @@ def agent_workload(merged: DataFrame, agents: DataFrame) -> DataFrame:
 
 
 def filter_options(current: DataFrame) -> DataFrame:
-    """Distinct status names (code-point order) and priorities (numeric order), numbered from 1."""
+    """Distinct status names (code-point order) and priorities (numeric order), numbered from 1.
+
+    The numbering ranks the few distinct values of each kind in one ordered pass.
+    """
     names = (
         current.select(codes.status_name("status").alias("v"))
         .filter(F.col("v").isNotNull())

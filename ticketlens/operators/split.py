@@ -62,7 +62,7 @@ def assign_folds(df: DataFrame, id_col: str, label_col: str | None = None, seed:
 def class_weights(rows: DataFrame, label_col: str = "label") -> DataFrame:
     """Balanced weights N / (k * n) per class, over the few classes present."""
     counts = rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("class_count"))
-    everything = Window.partitionBy(F.lit(0))
-    total = F.sum("class_count").over(everything)
-    k = F.count(F.lit(1)).over(everything)
+    summary = counts.agg(F.sum("class_count").alias("n"), F.count(F.lit(1)).alias("k"))
+    total = summary.select("n").scalar()
+    k = summary.select("k").scalar()
     return counts.select(label_col, "class_count", (total / (k * F.col("class_count"))).alias("weight"))
