@@ -32,9 +32,7 @@ def rating_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratings = readers.scan_ratings(spark, data_dir)
-    current = load_current_tickets(spark, data_dir)
-    return reports.rating_coverage(ratings, current, load_merged_tickets(spark, data_dir))
+    return reports.rating_coverage(readers.scan_ratings(spark, data_dir), load_merged_tickets(spark, data_dir))
 
 
 def enrichment_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,27 +100,27 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _one_row(**parts: DataFrame) -> DataFrame:
-    """Puts several one-row, one-column aggregates side by side without a join."""
-    names = list(parts)
-    frames = []
-    for name, frame in parts.items():
-        frames.append(frame.select(*[(F.col(name) if n == name else F.lit(None).cast("long")).alias(n) for n in names]))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.agg(*[F.max(n).alias(n) for n in names])
-
-
-def rating_coverage(ratings: DataFrame, current: DataFrame, merged: DataFrame) -> DataFrame:
-    """Distinct answers, distinct rated ticket ids, current tickets and tickets holding a score."""
-    answers = ratings.dropDuplicates(["id"])
-    return _one_row(
-        total_ratings=answers.agg(F.count(F.lit(1)).alias("total_ratings")),
-        rated_ticket_ids=ratings.agg(F.count_distinct("ticket_id").alias("rated_ticket_ids")),
-        total_tickets=current.agg(F.count(F.lit(1)).alias("total_tickets")),
-        scored_tickets=merged.agg(F.count("satisfaction_rating").alias("scored_tickets")),
+def rating_coverage(ratings: DataFrame, merged: DataFrame) -> DataFrame:
+    """Distinct answers, distinct rated ticket ids, current tickets and tickets holding a score.
+
+    Two aggregations, one over the answers and one over the merged tickets (the
+    merge keeps every current ticket), put side by side by a union and a final
+    one-row aggregation rather than a join.
+    """
+    answers = ratings.agg(
+        F.count_distinct("id").alias("total_ratings"),
+        F.count_distinct("ticket_id").alias("rated_ticket_ids"),
     )
+    tickets = merged.agg(
+        F.count(F.lit(1)).alias("total_tickets"),
+        F.count("satisfaction_rating").alias("scored_tickets"),
+    )
+    names = ["total_ratings", "rated_ticket_ids", "total_tickets", "scored_tickets"]
+
+    def widen(df: DataFrame) -> DataFrame:
+        return df.select(*[(F.col(n) if n in df.columns else F.lit(None).cast("long")).alias(n) for n in names])
+
+    return widen(answers).unionByName(widen(tickets)).agg(*[F.max(n).alias(n) for n in names])
 
 
 def is_enriched(conversations: Column, email: Column) -> Column:
