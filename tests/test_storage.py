@@ -213,3 +213,27 @@ def test_json_pages_read_with_declared_schema(spark):
     assert rows[2]["subject"] is None and rows[2]["tags"] == ["app", " App "]
     assert rows[2]["custom_fields"] == {"cf_canal": None}
     assert rows[3]["subject"] == "Não recebi" and rows[3]["status"] is None
+
+
+def test_first_response_ignores_customer_messages_and_private_notes(spark):
+    from ticketlens.operators.selection import first_response
+
+    # Made-up tickets and conversations for the test.
+    tickets = spark.createDataFrame(
+        [(1, "2025-01-01T00:00:00Z"), (2, "2025-01-01T00:00:00Z"), (3, "2025-01-01T00:00:00Z")],
+        "id bigint, created_at string",
+    )
+    conv = "array<struct<id:bigint,user_id:bigint,incoming:boolean,private:boolean,body_text:string,created_at:string>>"
+    details = spark.createDataFrame(
+        [
+            (1, [(1, 9, True, False, "help", "2025-01-01T00:10:00Z"),
+                 (2, 7, False, True, "note", "2025-01-01T01:00:00Z"),
+                 (3, 7, False, False, "reply", "2025-01-01T03:30:00Z"),
+                 (4, 7, False, False, "again", "2025-01-01T02:00:00+00:00")]),
+            (2, [(5, 9, True, False, "help", "2025-01-01T00:10:00Z")]),
+            (3, None),
+        ],
+        f"id bigint, conversations {conv}",
+    )
+    got = {r["id"]: r["first_response_hours"] for r in first_response(tickets, details).collect()}
+    assert got == {1: 2.0, 2: None, 3: None}
