@@ -237,3 +237,29 @@ def test_first_response_ignores_customer_messages_and_private_notes(spark):
     )
     got = {r["id"]: r["first_response_hours"] for r in first_response(tickets, details).collect()}
     assert got == {1: 2.0, 2: None, 3: None}
+
+
+def test_incremental_enrichment_keeps_finished_tickets(spark):
+    from ticketlens.operators.enrich import enrich_incremental
+
+    # Made-up tickets and detail calls for the test.
+    tickets = spark.createDataFrame(
+        [(1, "old one", "2025-01-01T00:00:00Z"), (2, "old two", "2025-01-01T00:00:00Z"), (3, "three", None)],
+        "id bigint, description string, created_at string",
+    )
+    conv = "array<struct<id:bigint,user_id:bigint,incoming:boolean,private:boolean,body_text:string,created_at:string>>"
+    req = "struct<email:string,name:string,mobile:string,phone:string>"
+    early, late = dt.datetime(2025, 6, 1), dt.datetime(2026, 3, 1)
+    details = spark.createDataFrame(
+        [
+            (1, "first", None, None, [(1, 5, True, False, "hi", None)], early),
+            (1, "newer", None, ("x@example.com", None, None, None), [], late),
+            (2, "pending", None, None, [], early),
+            (2, "later", None, ("y@example.com", "Y", None, None), None, late),
+        ],
+        f"id bigint, description string, description_text string, requester {req}, conversations {conv}, fetched_at timestamp",
+    )
+    got = {r["id"]: r for r in enrich_incremental(tickets, details, cutoff=dt.datetime(2026, 1, 1)).collect()}
+    assert got[1]["description"] == "first" and got[1]["requester_email"] is None and got[1]["enriched"]
+    assert got[2]["description"] == "later" and got[2]["requester_email"] == "y@example.com" and got[2]["enriched"]
+    assert got[3]["description"] == "three" and got[3]["conversations"] is None and not got[3]["enriched"]
