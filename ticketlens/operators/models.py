@@ -111,14 +111,18 @@ def _strip(df: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def split_churn_rows(rows: DataFrame, label: str = "churn"):
-    """Training and test rows: 80/20 stratified by the label, seeded MD5 order of requester ids."""
-    split = train_test_split(rows, "requester_id", label).persist()
+    """Training and test rows: 80/20 stratified by the label, seeded MD5 order of requester ids.
+
+    The split is a pure function of the ids, so recomputing either side (or a
+    lost partition of it) gives the same rows.
+    """
+    split = train_test_split(rows, "requester_id", label)
     return split.filter(F.col("split") == "train").drop("split"), split.filter(F.col("split") == "test").drop("split")
 
 
 def split_satisfaction_rows(rows: DataFrame):
     """Training and test rows: unstratified 80/20, seeded MD5 order of requester ids."""
-    split = train_test_split(rows, "requester_id", None).persist()
+    split = train_test_split(rows, "requester_id", None)
     return split.filter(F.col("split") == "train").drop("split"), split.filter(F.col("split") == "test").drop("split")
 
 
@@ -133,11 +137,15 @@ def train_churn(rows: DataFrame, features: list[str], label: str = "churn", mode
     if present < 2:
         raise ValueError("churn training needs customers of both classes")
     train, test = split_churn_rows(rows, label)
-    model = fit_classifier(train, features, label, model_type)
-    scored = positive_probability(model, test)
-    acc = scored.agg(F.avg((F.col("prediction") == F.col(label).cast("double")).cast("double"))).first()[0]
-    auc = evaluation.auc_value(scored, "probability_1", label)
-    fold_scores = cross_validate(train, features, label, "classification", model_type, folds)
+    train = train.persist()
+    try:
+        model = fit_classifier(train, features, label, model_type)
+        scored = positive_probability(model, test)
+        acc = scored.agg(F.avg((F.col("prediction") == F.col(label).cast("double")).cast("double"))).first()[0]
+        auc = evaluation.auc_value(scored, "probability_1", label)
+        fold_scores = cross_validate(train, features, label, "classification", model_type, folds)
+    finally:
+        train.unpersist()
     return model, [("accuracy", acc), ("auc", auc)], fold_scores
 
 
@@ -146,9 +154,13 @@ def train_satisfaction(rows: DataFrame, features: list[str], label: str = "satis
     """Unstratified 80/20 split, scaled features, fit; hold-out mse, mae, r2 and r2 over folds."""
     _check_type(model_type)
     train, test = split_satisfaction_rows(rows)
-    model = fit_regressor(train, features, label, model_type)
-    metrics = evaluation.regression_metrics(predict_regression(model, test), label, "prediction").first()
-    fold_scores = cross_validate(train, features, label, "regression", model_type, folds)
+    train = train.persist()
+    try:
+        model = fit_regressor(train, features, label, model_type)
+        metrics = evaluation.regression_metrics(predict_regression(model, test), label, "prediction").first()
+        fold_scores = cross_validate(train, features, label, "regression", model_type, folds)
+    finally:
+        train.unpersist()
     return model, [("mse", metrics["mse"]), ("mae", metrics["mae"]), ("r2", metrics["r2"])], fold_scores
 
 
@@ -160,6 +172,16 @@ def cross_validate(train: DataFrame, features: list[str], label: str, task: str,
     """
     assigned = assign_folds(train, "requester_id", label if task == "classification" else None, folds=folds).persist()
     scores = []
+    try:
+        scores = _fold_scores(assigned, features, label, task, model_type, folds)
+    finally:
+        assigned.unpersist()
+    return scores
+
+
+def _fold_scores(assigned: DataFrame, features: list[str], label: str, task: str, model_type: str,
+                 folds: int) -> list[tuple[int, float]]:
+    scores = []
     for k in range(1, folds + 1):
         fit_rows = assigned.filter(F.col("fold") != k).drop("fold")
         held = assigned.filter(F.col("fold") == k).drop("fold")
@@ -170,7 +192,6 @@ def cross_validate(train: DataFrame, features: list[str], label: str, task: str,
             model = fit_regressor(fit_rows, features, label, model_type)
             r2 = evaluation.regression_metrics(predict_regression(model, held), label, "prediction").first()["r2"]
             scores.append((k, r2))
-    assigned.unpersist()
     return scores
 
 
