@@ -141,3 +141,40 @@ def test_cleaning_matches_python_on_random_unicode(spark):
     got = _apply(spark, clean_text, texts)
     for t, g in zip(texts, got):
         assert g == text_model.clean(t), repr(t)
+
+
+def test_iso_date_parsing_cases(spark):
+    import datetime as dt
+
+    from ticketlens.functions.timestamps import parse_iso
+
+    cases = [
+        ("2025-03-04T12:33:10Z", dt.datetime(2025, 3, 4, 12, 33, 10)),
+        ("2025-03-04T12:33:10+00:00", dt.datetime(2025, 3, 4, 12, 33, 10)),
+        ("2025-03-04T12:33:10-03:00", dt.datetime(2025, 3, 4, 15, 33, 10)),
+        ("2025-03-04T12:33:10.250Z", dt.datetime(2025, 3, 4, 12, 33, 10, 250000)),
+        ("2025-03-04T12:33:10", dt.datetime(2025, 3, 4, 12, 33, 10)),
+        ("2024-02-29T00:00:00Z", dt.datetime(2024, 2, 29)),
+        ("2025-02-31T10:00:00Z", None),
+        ("2025-13-01T10:00:00Z", None),
+        ("31/02/2025 10:00", None),
+        ("2025-03-04", None),
+        ("n/a", None),
+        ("null", None),
+        ("", None),
+        ("   ", None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, v string")
+    got = [r[0] for r in df.orderBy("i").select(parse_iso("v")).collect()]
+    assert got == [c[1] for c in cases]
+
+
+def test_status_code_tables(spark):
+    from ticketlens.functions import codes
+
+    df = spark.createDataFrame([(2,), (7,), (8,), (None,)], "s int")
+    names = [r[0] for r in df.select(codes.status_name("s")).collect()]
+    assert names == ["Open", "Waiting on Third Party", "Unknown (8)", None]
+    back = spark.createDataFrame([("Open",), ("OPEN",), (" Open ",), ("Unknown (8)",)], "n string")
+    assert [r[0] for r in back.select(codes.status_code("n")).collect()] == [2, None, None, None]
