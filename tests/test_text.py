@@ -178,3 +178,24 @@ def test_status_code_tables(spark):
     assert names == ["Open", "Waiting on Third Party", "Unknown (8)", None]
     back = spark.createDataFrame([("Open",), ("OPEN",), (" Open ",), ("Unknown (8)",)], "n string")
     assert [r[0] for r in back.select(codes.status_code("n")).collect()] == [2, None, None, None]
+
+
+def test_masking_matches_python_on_random_id_like_text(spark):
+    import random
+
+    rng = random.Random(5)
+    # Made-up fragments for the test; none is a real address or number.
+    pieces = ["123", "4567", "89012", ".", "-", "/", " ", "(11)", "+55", "ana", "@", "x.com", "é", "_", "\t", "9"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 25))) for _ in range(3000)]
+    got = _apply(spark, redact_pii, texts)
+    for t, g in zip(texts, got):
+        assert g == text_model.redact(t), repr(t)
+
+
+def test_masking_twice_can_reveal_an_email(spark):
+    # Made-up address for the test.  No word boundary follows 'com' on the first
+    # pass, so only the digits are masked; the inserted token then ends the
+    # address and a second pass masks it too.
+    once = _apply(spark, redact_pii, ["ana@x.com12345678"])
+    assert once == [text_model.redact("ana@x.com12345678")] == ["ana@x.com[PHONE]"]
+    assert _apply(spark, redact_pii, once) == ["[EMAIL][PHONE]"]
