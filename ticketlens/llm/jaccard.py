@@ -273,3 +273,10 @@ def _across(entries: DataFrame, found: DataFrame, percent: int) -> DataFrame:
         return met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
     return pairs(narrow.where("apart"), small).union(pairs(narrow.where("not apart"), placed)).distinct()
+
+
+def one_of_each(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each component, the rows of its smallest ``doc_id`` stay."""
+    groups = near_duplicates(docs, shingle_size, percent)
+    copies = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

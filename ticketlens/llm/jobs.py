@@ -2,11 +2,52 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.llm import jaccard
+from ticketlens.llm import hosts, jaccard, leaks, mixing, tokens, warc
+from ticketlens.session import new_run_dir
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def default_tokenizer() -> str:
+    """The byte-level definition in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 4-word shingle sets are at least 85 % alike."""
-    return jaccard.near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle_size=4, percent=85)
+    return jaccard.near_duplicates(_documents(spark, data_dir), shingle_size=4, percent=85)
+
+
+def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in a mix that lifts small sources."""
+    docs = _documents(spark, data_dir)
+    mixed = mixing.mix(docs, mixing.tempered_weights(docs), carried=["doc_id", "n_chars"])
+    return mixed.select("row.doc_id", "source", "row.n_chars", "block", "slot", "start")
+
+
+def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that lies in a document, with the document."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return leaks.find_leaks(_documents(spark, data_dir), items)
+
+
+def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus as token files in ascending ``doc_id`` order, read back by document."""
+    return tokens.encoded(_documents(spark, data_dir), default_tokenizer())
+
+
+def host_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document, its source taken as the host."""
+    return hosts.judge(_documents(spark, data_dir), host="source")
+
+
+def web_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back."""
+    files = warc.write_warc(spark.read.parquet(f"{data_dir}/pages.parquet"), new_run_dir(spark, "warc"))
+    return warc.read_warc(files)
