@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticketlens.llm import hosts, jaccard, leaks, mixing, tokens, warc
+from ticketlens.llm import hosts, jaccard, language, leaks, mixing, personal, tokens, toxicity, warc
 from ticketlens.session import new_run_dir
 
 
@@ -51,3 +52,37 @@ def web_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to web archives and read back."""
     files = warc.write_warc(spark.read.parquet(f"{data_dir}/pages.parquet"), new_run_dir(spark, "warc"))
     return warc.read_warc(files)
+
+
+def _learnable() -> Column:
+    """Four fifths of the documents; the rest is held out to measure models on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 != 0
+
+
+def language_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, and whether the model could have learnt from it."""
+    found = language.identify(_documents(spark, data_dir), _learnable())
+    return found.select("doc_id", (~_learnable()).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, and whether the model could have learnt from it."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    found = toxicity.score_toxicity(_documents(spark, data_dir), labels, _learnable())
+    return found.select("doc_id", (~_learnable()).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data lies in every document: counts and digest of the rules' spans, and all spans."""
+    found = personal.find_personal(_documents(spark, data_dir))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(*lists: str) -> Column:
+        """The spans as text, by kind, then start."""
+        order = F.array(*(F.lit(k) for k in personal.KINDS))
+        ranked = F.transform(F.concat(*lists), lambda s: F.struct(F.array_position(order, s["kind"]), s["start"], s["end"], s["kind"].alias("kind")))
+        return F.array_join(F.transform(F.sort_array(ranked), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *(count(k) for k in personal.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("base", "added").alias("spans"))
