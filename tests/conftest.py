@@ -11,26 +11,12 @@ import pytest
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
+if os.path.dirname(os.path.abspath(__file__)) not in sys.path:
+    sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+# Spark's Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
-TABLES = [
-    "tickets",
-    "ticket_details",
-    "ratings",
-    "contacts",
-    "agents",
-    "product_sales",
-    "kpi_history",
-    "sentiment_examples",
-]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
+from landed import sf_dir
 
 @pytest.fixture(scope="session")
 def spark():
@@ -60,14 +46,3 @@ def small_dir():
 @pytest.fixture(scope="session")
 def tiny_dir():
     return sf_dir("sf0.001")
-
-
-def duck(data_dir: str):
-    """A DuckDB connection with every table of ``data_dir`` as a view."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
-    return con

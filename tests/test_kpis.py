@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 from compare import assert_matches_sql
-from conftest import duck
+from landed import duck
 
 from ticketlens.jobs import kpis as jobs
 from ticketlens.operators import kpis

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_matches_sql
-from conftest import duck, sf_dir
+from landed import duck, sf_dir
 
 from ticketlens.jobs import columns, etl, reports
 from ticketlens.operators import ratings as rating_ops

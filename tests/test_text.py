@@ -89,7 +89,7 @@ def test_text_rules_match_python_on_every_row(spark, small_dir):
 
 @pytest.mark.parametrize("folder", ["odd"])
 def test_text_rules_on_odd_rows(spark, folder):
-    from conftest import sf_dir
+    from landed import sf_dir
 
     d = sf_dir(folder)
     rows = readers.scan_ratings(spark, d).select("feedback", redact_pii("feedback").alias("r"), clean_text("feedback").alias("c")).collect()
