@@ -116,7 +116,11 @@ class Model:
         weights, bias = np.zeros(x.shape[1], np.float32), 0.0
         pace, bias_pace = np.zeros_like(weights), 0.0
         share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)).astype(np.float32)
-        rate = 4 / max(1.0, float((x.sum(axis=1) + 1) @ share))
+        # Steps no longer than the steepest curvature of loss and penalty allows, so that descent cannot diverge.
+        curvature = float((x.sum(axis=1) + 1) @ share) / 4
+        if len(change):
+            curvature += 2 * penalty * float((change**2).sum()) / len(change)
+        rate = 1 / max(0.25, curvature)
         for _ in range(steps):
             error = (1 / (1 + np.exp(-np.clip(x @ weights + bias, -30, 30))) - y) * share
             slope = error @ x + 1e-4 * weights
