@@ -61,5 +61,6 @@ def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the model ``name`` trained on ``data_dir`` is kept, under the shared folder."""
     import hashlib
 
-    key = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.md5(place.encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "models", key, name)

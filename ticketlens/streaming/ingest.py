@@ -24,8 +24,11 @@ def ticket_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def ingest_available(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str,
-                     max_files_per_trigger: int | None = None, timeout_sec: int = 3600) -> None:
-    """Processes every file landed so far, then stops; run again to take in newer files."""
+                     max_files_per_trigger: int | None = None, timeout_sec: int | None = None) -> None:
+    """Processes every file landed so far, then stops; run again to take in newer files.
+
+    A backlog of any size is worked off, unless the caller sets ``timeout_sec``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_new_rows(batch, table_path)
@@ -37,8 +40,8 @@ def ingest_available(spark: SparkSession, landing_dir: str, table_path: str, che
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_sec)
-    if query.isActive:
+    finished = query.awaitTermination(timeout_sec)
+    if finished is False:
         query.stop()
         raise TimeoutError("ticket intake did not finish in time")
     if query.exception() is not None:
