@@ -231,16 +231,22 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
 
     links = written(_verified(_to_centres(entries, percent), sets, percent), "links")
     found = written(components(links), "components")
-    rest = written(_verified(_across(entries, found, percent), sets, percent), "links")
+    rest = _placed(_placed(_verified(_across(entries, found, percent), sets, percent), "a", found), "b", found)
+    merged = components(written(rest.distinct(), "links"))
     counts.unpersist()
-    found = components(links.union(rest))
 
-    same = nodes.select(*prints, F.col("node.doc_id").alias("node"))
-    own = same.join(found, "node", "left").select(*prints, F.coalesce("component", "node").alias("component"))
+    same = nodes.select(*prints, F.col("node.doc_id").alias("component"))
+    own = _placed(_placed(same, "component", found), "component", merged)
     out = marks.select("doc_id", *prints).join(own, prints, "left")
     return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _placed(rows: DataFrame, column: str, found: DataFrame) -> DataFrame:
+    """``rows`` with the nodes in ``column`` replaced by their components."""
+    joined = rows.join(found.select(F.col("node").alias(column), F.col("component").alias("found")), column, "left")
+    return joined.withColumn(column, F.coalesce("found", column)).drop("found")
+
+
 def _fits(percent: int) -> Column:
     return 100 * F.col("a.n") >= percent * F.col("b.n")
 
