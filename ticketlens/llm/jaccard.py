@@ -4,9 +4,10 @@ Two texts link when the Jaccard similarity of their shingle sets reaches a
 threshold.  Under any order of all shingles, two such sets share a shingle among
 the first few of each (their prefixes), so every order gives a filter.  The
 orders here put rare shingles first, by counts kept in the rows of a sketch of
-fixed size.  The first order finds candidates by an equality join; the second
-one drops those whose prefixes under it are disjoint; the rest are verified on
-the full sets.
+fixed size.  The first order finds candidates by an equality join.  Under the
+second one prefixes are longer, and as many shared shingles are asked for as the
+extra length guarantees; few pairs that only share a passage get past that.  The
+rest are verified on the full sets, which are only built for them.
 
 Equal sets are joined by their fingerprint and stand for one node.  Families of
 near copies are first tied to one central member, so pairs are only formed
@@ -29,6 +30,8 @@ from ticketlens.llm.words import mix, row_ranges, shingle_hashes, word_hashes
 #: Two rows of counters, one for each order: 16 MB whatever the size of the corpus.
 COUNTERS = 1 << 21
 PART = 1 << 15
+#: Up to so many document numbers, some 20 MB, go to every task instead of shuffling the texts.
+SENT_IDS = 1 << 20
 
 
 def _buckets(shingles: np.ndarray, order: int) -> np.ndarray:
@@ -110,8 +113,13 @@ def _lengths(n: int, percent: int) -> tuple[int, int]:
     return n - -(-percent * n // 100) + 1, n - -(-2 * percent * n // (100 + percent)) + 1
 
 
+def _asked(n: int, percent: int) -> int:
+    """How many shingles two sets, the smaller one of ``n``, have to share within their second-order prefixes."""
+    return min(n // 10 + 1, -(-percent * n // 100))
+
+
 def _marks(docs: DataFrame, counts, size: int, percent: int) -> DataFrame:
-    """Set size, fingerprint, rank and first-order prefix of each document."""
+    """Set size, fingerprint, rank and prefixes of each document; the second prefix has 32 bits of each hash."""
 
     def mark(batches):
         for batch in batches:
@@ -119,13 +127,14 @@ def _marks(docs: DataFrame, counts, size: int, percent: int) -> DataFrame:
             for _, words in _texts(batch):
                 s = shingle_hashes(words, size)
                 if not len(s):
-                    rows.append((0, 0, 0, 0, 0, s))
+                    rows.append((0, 0, 0, 0, 0, s, s.astype(np.int32)))
                     continue
                 wide, narrow = _lengths(len(s), percent)
                 first, own = _ordered(s, counts.value, 0, wide)
                 prints = [int(mix(s ^ np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for k in (0, 0x5BD1E995)]
-                rows.append((len(s), *prints, int(own[narrow - 1]), narrow, first.view(np.int64)))
-            n, left, right, rank, narrow, first = zip(*rows) if rows else [()] * 6
+                second = _ordered(s, counts.value, 1, min(len(s), wide - 1 + _asked(len(s), percent)))[0]
+                rows.append((len(s), *prints, int(own[narrow - 1]), narrow, first.view(np.int64), second.astype(np.uint32).view(np.int32)))
+            n, left, right, rank, narrow, first, second = zip(*rows) if rows else [()] * 7
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
@@ -135,54 +144,62 @@ def _marks(docs: DataFrame, counts, size: int, percent: int) -> DataFrame:
                     "rank": pa.array(rank, pa.int64()),
                     "narrow": pa.array(narrow, pa.int32()),
                     "first": _lists(first, pa.int64()),
+                    "second": _lists(second, pa.int32()),
                 }
             )
 
-    schema = "doc_id long, n_shingles long, left_print long, right_print long, rank long, narrow int, first array<long>"
+    schema = "doc_id long, n_shingles long, left_print long, right_print long, rank long, narrow int, first array<long>, second array<int>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(mark, schema)
 
 
 def _lists(arrays, kind: pa.DataType) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    values = np.concatenate(arrays) if len(arrays) else np.empty(0, np.int64)
+    values = np.concatenate(arrays) if len(arrays) else np.empty(0, kind.to_pandas_dtype())
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(kind.to_pandas_dtype()), kind))
 
 
-def _sets(docs: DataFrame, counts, size: int, percent: int) -> DataFrame:
-    """The whole shingle set of each document, and its prefix under the second order."""
+def _sets(docs: DataFrame, size: int) -> DataFrame:
+    """The whole shingle set of each document."""
 
     def build(batches):
         for batch in batches:
             ids = batch.column("doc_id")
             for first, last in row_ranges(batch.column("text"), 1 << 20):
-                sets, second = [], []
-                for _, words in _texts(batch.slice(first, last - first)):
-                    s = shingle_hashes(words, size)
-                    sets.append(s.view(np.int64))
-                    wide = _lengths(len(s), percent)[0]
-                    second.append(_ordered(s, counts.value, 1, wide)[0].view(np.int64) if len(s) else s.view(np.int64))
-                yield pa.record_batch(
-                    {"id": ids.slice(first, last - first), "shingles": _lists(sets, pa.int64()), "second": _lists(second, pa.int64())}
-                )
+                sets = [shingle_hashes(words, size).view(np.int64) for _, words in _texts(batch.slice(first, last - first))]
+                yield pa.record_batch({"id": ids.slice(first, last - first), "shingles": _lists(sets, pa.int64())})
+
+    return docs.select("doc_id", "text").mapInArrow(build, "id long, shingles array<long>")
 
-    return docs.select("doc_id", "text").mapInArrow(build, "id long, shingles array<long>, second array<long>")
 
+def _close(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The pairs that pass the second order's filter."""
+    own = marks.where("n_shingles > 0").select("doc_id", "n_shingles", "second")
+    fewer = F.least("a_n", "b_n")
+    asked = F.least(F.floor(fewer / 10) + 1, F.ceil(percent * fewer / 100))
+    # Shared shingles that agree in their 32 bits count once in the intersection.
+    doubles = F.size("a_second") - F.size(F.array_distinct("a_second"))
+    return (
+        pairs.join(own.toDF("a", "a_n", "a_second"), "a")
+        .join(own.toDF("b", "b_n", "b_second"), "b")
+        .where(100 * fewer >= percent * F.greatest("a_n", "b_n"))
+        .where(F.size(F.array_intersect("a_second", "b_second")) + doubles >= asked)
+        .select("a", "b")
+        .distinct()
+    )
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that pass the second order's filter and whose similarity reaches the threshold.
 
-    ``a`` is the side with the smaller or equal set.
-    """
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set"), F.col("second").alias("a_second"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_set"), F.col("second").alias("b_second"))
-    n = F.size("a_set")
-    narrow = (n - F.ceil(2 * percent * n / (100 + percent)) + 1).cast("int")
+def _verified(pairs: DataFrame, marks: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose similarity reaches the threshold."""
+    pairs = written(_close(pairs, marks, percent), "candidates")
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+    sets = written(_sets(wanted, size), "sets")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where(F.arrays_overlap(F.slice("a_second", 1, narrow), "b_second"))
-        .where((100 + percent) * shared >= percent * (n + F.size("b_set")))
+        pairs.join(sets.toDF("a", "a_set"), "a")
+        .join(sets.toDF("b", "b_set"), "b")
+        .where((100 + percent) * shared >= percent * (F.size("a_set") + F.size("b_set")))
         .select("a", "b")
     )
 
@@ -211,6 +228,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     """
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, shingle_size))
     marks = written(_marks(docs, counts, shingle_size, percent), "marks")
+    counts.unpersist()
     prints = ["n_shingles", "left_print", "right_print"]
     linkable = marks.where("n_shingles > 0 and doc_id is not null")
     nodes = linkable.groupBy(prints).agg(F.min(F.struct("doc_id", "rank", "narrow", "first")).alias("node"))
@@ -225,15 +243,10 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     useful = entries.groupBy("shingle").agg(F.count("id").alias("rows"), F.max("narrow").alias("any")).where("rows > 1 and any")
     entries = written(entries.join(useful.select("shingle"), "shingle"), "entries")
 
-    members = entries.select(F.col("id").alias("doc_id")).distinct()
-    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id", "left_semi")
-    sets = written(_sets(wanted, counts, shingle_size, percent), "sets")
-
-    links = written(_verified(_to_centres(entries, percent), sets, percent), "links")
+    links = written(_verified(_to_centres(entries, percent), marks, docs, shingle_size, percent), "links")
     found = written(components(links), "components")
-    rest = _placed(_placed(_verified(_across(entries, found, percent), sets, percent), "a", found), "b", found)
+    rest = _placed(_placed(_verified(_across(entries, found, percent), marks, docs, shingle_size, percent), "a", found), "b", found)
     merged = components(written(rest.distinct(), "links"))
-    counts.unpersist()
 
     same = nodes.select(*prints, F.col("node.doc_id").alias("component"))
     own = _placed(_placed(same, "component", found), "component", merged)
