@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketlens.llm import chat, hosts, jaccard, language, leaks, mixing, personal, tokens, toxicity, warc
+from ticketlens.llm.components import components
 
 DOCS = "doc_id long, text string, source string, n_chars long, rank string, row string"
 
@@ -39,19 +40,46 @@ def texts():
     }
 
 
-def test_near_duplicates_match_brute_force(spark, texts):
+def plain_groups(texts: dict[int, str | None], size: int, percent: int) -> set[tuple[int, int, int]]:
+    """Document, set size and smallest reachable document, by comparing all pairs."""
     sets = {}
     for k, t in texts.items():
         words = (t or "").lower().split()
-        sets[k] = {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
-    label = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    label[a] = label[b] = min(label[a], label[b])
+        sets[k] = {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    label, before = {k: k for k in sets}, None
+    while label != before:
+        before = dict(label)
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return {(k, len(sets[k]), label[k]) for k in sets}
+
+
+def test_near_duplicates_match_brute_force(spark, texts):
     got = {tuple(r) for r in jaccard.near_duplicates(table(spark, texts), 4, 85).collect()}
-    assert got == {(k, len(sets[k]), label[k]) for k in sets}
+    assert got == plain_groups(texts, 4, 85)
+
+
+def test_chains_of_changes_around_the_threshold(spark):
+    draw, texts = random.Random(5), {}
+    for chain in range(12):
+        words = prose(chain, draw.choice([6, 30, 90, 200]))
+        for _ in range(12):
+            texts[len(texts) * 7 % 144] = " ".join(words)
+            words = list(words)
+            for _ in range(draw.randint(0, max(1, len(words) // 40))):
+                words[draw.randrange(len(words))] = prose(draw.randrange(10**6), 1)[0]
+    got = {tuple(r) for r in jaccard.near_duplicates(table(spark, texts), 5, 80).collect()}
+    assert got == plain_groups(texts, 5, 80)
+
+
+def test_components_of_a_path_a_hub_and_a_ring(spark):
+    path = [(k, k + 1) for k in range(1, 30)]
+    hub = [(150, k) for k in range(100, 200)]
+    ring = [(300 + k, 300 + (k + 1) % 9) for k in range(9)]
+    found = components(spark.createDataFrame([*path, *hub, *ring, (500, 500), (None, 501)], "a long, b long"))
+    smallest = {k: first for first, last in ((1, 30), (100, 199), (300, 308)) for k in range(first + 1, last + 1)}
+    assert sorted(map(tuple, found.collect())) == sorted(smallest.items())
 
 
 def test_host_record_settles_suspect_documents_only(spark):
