@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from compare import assert_matches_sql
 from landed import duck
+from pyspark.sql import functions as F
 
 from ticketlens.jobs import kpis as jobs
 from ticketlens.operators import kpis
@@ -16,6 +17,7 @@ CASES = [
     (jobs.nps_job, kpis.NPS_SQL),
     (jobs.ces_job, kpis.CES_SQL),
     (jobs.sla_job, kpis.SLA_SQL),
+    (jobs.response_time_by_channel_job, kpis.RESPONSE_TIME_BY_CHANNEL_SQL),
     (jobs.tag_counts_job, kpis.TAG_COUNTS_SQL),
     (jobs.complaint_rate_job, kpis.COMPLAINT_RATE_SQL),
     (jobs.kpi_snapshot_job, kpis.KPI_SNAPSHOT_SQL),
@@ -124,6 +126,48 @@ def test_exact_median_matches_python(spark):
         for dup in (False, True):
             vals = [float(rng.randint(0, 4)) if dup else rng.random() * 50 for _ in range(n)]
             df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "h double")
-            for limit in (1, 10**6):
-                got = kpis.exact_median(df, "h", accuracy=50, max_gather=limit)
-                assert got == pytest.approx(statistics.median(vals), abs=1e-12)
+            assert kpis.exact_median(df, "h") == pytest.approx(statistics.median(vals), abs=1e-12)
+
+
+def test_medians_of_groups(spark):
+    import random
+    import statistics
+
+    from ticketlens.operators.median import exact_medians
+
+    rng = random.Random(3)
+    groups = {None: 4, "few": 1, "even": 200, "most": 3001}
+    rows = [(g, float(rng.randint(-20, 20))) for g, n in groups.items() for _ in range(n)]
+    df = spark.createDataFrame(rows + [("empty", None), ("few", None)], "g string, v double")
+    got = {r["g"]: r["median"] for r in exact_medians(df, "g", "v").collect()}
+    assert got == {g: statistics.median(v for k, v in rows if k == g) for g in groups}
+
+
+def test_hand_worked_channels(spark):
+    def ticket(i, channel, hours, status=4):
+        fields = None if channel is None else {"cf_canal": channel}
+        updated = None if hours is None else f"2024-01-0{1 + hours // 24}T{hours % 24:02}:00:00Z"
+        return i, status, fields, "2024-01-01T00:00:00Z", updated
+
+    rows = [ticket(1, "app", 10), ticket(2, "app", 30), ticket(3, "App", 24), ticket(4, " ", 2), ticket(5, None, 4)]
+    rows += [ticket(6, "chat", None), ticket(7, "site", 5, status=5)]
+    tickets = spark.createDataFrame(rows, "id bigint, status int, custom_fields map<string,string>, created_at string, updated_at string")
+    got = {r[0]: tuple(r)[1:] for r in kpis.response_time_by_channel(tickets).collect()}
+    assert got == {
+        "app": (20.0, 20.0, 50.0, 24.0, 1, 2),
+        "App": (24.0, 24.0, 100.0, 24.0, 1, 1),
+        None: (3.0, 3.0, 100.0, 24.0, 2, 2),
+        "chat": (None, None, 0.0, 24.0, 0, 1),
+    }
+
+
+def test_monthly_kpis_equal_the_snapshot_of_each_month(spark):
+    from ticketlens.operators.ratings import merge_ratings
+
+    merged = merge_ratings(_hand_tickets(spark), _hand_ratings(spark))
+    later = merged.where("id > 3").withColumns({"created_at": F.lit("2024-02-29T23:30:00Z"), "updated_at": F.lit("2024-03-02T00:00:00Z")})
+    undated = merged.where("id = 1").withColumn("created_at", F.lit("2024-02-30T00:00:00Z"))
+    got = kpis.monthly_kpis(merged.where("id <= 3").union(later).union(undated))
+    january = kpis.kpi_snapshot(merged.where("id <= 3"), dt.datetime(2024, 1, 1))
+    february = kpis.kpi_snapshot(later, dt.datetime(2024, 2, 1))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, january.union(february).collect()))

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.text import WHITESPACE_CLASS
-from ticketlens.functions.timestamps import as_timestamp, hours_between, iso_sql, utc_literal
+from ticketlens.functions.timestamps import MICROS_PER_DAY, as_timestamp, hours_between, iso_sql, utc_date, utc_literal
 from ticketlens.operators.current import CURRENT_TICKETS_CTE
+from ticketlens.operators.median import exact_medians
 from ticketlens.operators.ratings import LATEST_RATING_CTE, MERGED_TICKETS_CTE
 
 RESOLVED_STATUS = 4
@@ -66,21 +67,15 @@ def nps_columns(score: Column) -> dict[str, Column]:
     }
 
 
-def sla_columns(status: Column | None, hours: Column, sla_hours: float = 24.0, approx: bool = False,
-                accuracy: int = 10_000) -> dict[str, Column]:
-    resolved = (status == RESOLVED_STATUS) if status is not None else F.lit(True)
-    total = F.count_if(resolved)
-    within = F.count_if(resolved & (hours <= F.lit(float(sla_hours))))
-    resolved_hours = F.when(resolved, hours)
-    if approx:
-        median = F.percentile_approx(resolved_hours, F.lit(0.5), F.lit(accuracy))
-    else:
-        median = F.percentile(resolved_hours, F.lit(0.5))
+def sla_columns(hours: Column, median: Column, sla_hours: float = 24.0) -> dict[str, Column]:
+    """Aggregates over resolved tickets; all null when there is none."""
+    total = F.count(F.lit(1))
+    within = F.count_if(hours <= F.lit(float(sla_hours)))
     some = total > 0
     return {
-        "avg_response_time_hours": F.when(some, F.avg(resolved_hours)),
-        "median_response_time_hours": F.when(some, median.cast("double")),
-        "sla_compliance_pct": F.when(some, _pct(within, total)),
+        "avg_response_time_hours": F.avg(hours),
+        "median_response_time_hours": median.cast("double"),
+        "sla_compliance_pct": _pct(within, total),
         "sla_hours": F.when(some, F.lit(float(sla_hours))),
         "tickets_within_sla": F.when(some, within),
         "total_resolved_tickets": F.when(some, total),
@@ -112,50 +107,16 @@ def ces(current: DataFrame, repeat_status: int = REPEAT_STATUS) -> DataFrame:
     return per_customer.agg(F.coalesce(F.avg(effort), F.avg("n") / F.lit(10.0)).alias("ces"))
 
 
-def exact_median(values: DataFrame, column: str, accuracy: int = 100_000, max_gather: int = 1_000_000) -> float | None:
-    """Exact median (mean of the two middle values for an even count) without one task seeing every value.
+def exact_median(values: DataFrame, column: str) -> float | None:
+    """The exact median of a column; None without values."""
+    found = exact_medians(values.select(F.lit(0).alias("all"), column), "all", column).first()
+    return found and float(found["median"])
 
-    ``percentile_approx`` places a bracket around the middle ranks; its rank
-    error is at most count / ``accuracy``, so the bracket [lo, hi] taken a
-    little wider holds both middle values.  While the bracket still holds more
-    than ``max_gather`` values it is narrowed the same way inside itself; then
-    only its distinct values, with their counts, are gathered and the middle
-    ranks found among them after the count of values below the bracket.
-    """
-    v = F.col(column)
-    rows = values.filter(v.isNotNull())
-    n = rows.count()
-    if not n:
-        return None
-    targets = [(n - 1) // 2, n // 2]
-    below, inside, window = 0, n, rows
-    while True:
-        lo_rank = (targets[0] - below) / inside
-        hi_rank = (targets[1] - below) / inside
-        margin = 2.0 / accuracy
-        lo, hi = window.agg(
-            F.percentile_approx(
-                v, F.array(F.lit(max(0.0, lo_rank - margin)), F.lit(min(1.0, hi_rank + margin))), F.lit(accuracy)
-            )
-        ).first()[0]
-        counts = window.agg(F.count_if(v < lo).alias("b"), F.count_if((v >= lo) & (v <= hi)).alias("i")).first()
-        before = inside
-        below, inside = below + counts["b"], counts["i"]
-        window = window.filter((v >= lo) & (v <= hi))
-        if inside <= max_gather or lo == hi or inside >= before:
-            break
-    bracket = sorted((r[0], r[1]) for r in window.groupBy(v).count().collect())
-    wanted = [t - below for t in targets]
-    found, seen = [], 0
-    for value, count in bracket:
-        while len(found) < 2 and seen + count > wanted[len(found)]:
-            found.append(value)
-        seen += count
-        if len(found) == 2:
-            break
-    if len(found) < 2:
-        raise ArithmeticError("median bracket missed the middle ranks")
-    return (float(found[0]) + float(found[1])) / 2.0
+
+def _resolved_hours(current: DataFrame) -> DataFrame:
+    """``current``'s resolved tickets (all tickets without a status column) with their ``hours``."""
+    rows = current.withColumn("hours", response_hours(current))
+    return rows.where(F.col("status") == RESOLVED_STATUS) if "status" in current.columns else rows
 
 
 def sla(current: DataFrame, sla_hours: float = 24.0, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
@@ -165,18 +126,25 @@ def sla(current: DataFrame, sla_hours: float = 24.0, approx: bool = False, accur
     ``percentile_approx`` with rank error 1 / ``accuracy`` instead, in the same
     aggregation as the other columns.
     """
-    status = F.col("status") if "status" in current.columns else None
-    hours = response_hours(current)
-    cols = sla_columns(status, hours, sla_hours, True, accuracy)
-    out = current.agg(*[v.alias(k) for k, v in cols.items()])
-    if approx:
-        return out
-    resolved = current.select(hours.alias("h"), (status == RESOLVED_STATUS if status is not None else F.lit(True)).alias("r"))
-    median = exact_median(resolved.filter(F.col("r")), "h")
-    return out.withColumn(
-        "median_response_time_hours",
-        F.when(F.col("total_resolved_tickets").isNotNull(), F.lit(median).cast("double")),
-    )
+    resolved = _resolved_hours(current)
+    median = F.percentile_approx("hours", F.lit(0.5), F.lit(accuracy)) if approx else F.lit(exact_median(resolved, "hours"))
+    cols = sla_columns(F.col("hours"), median, sla_hours)
+    return resolved.agg(*[v.alias(k) for k, v in cols.items()])
+
+
+def response_time_by_channel(current: DataFrame, sla_hours: float = 24.0, field: str = "cf_canal") -> DataFrame:
+    """The figures of :func:`sla` for each value of a custom field, by default the channel.
+
+    Values are compared as they are.  Tickets without the field, or with a blank
+    one, share the row whose ``channel`` is null.
+    """
+    value = F.col("custom_fields")[field]
+    rows = _resolved_hours(current).select(F.when(~value.rlike(f"^[{WHITESPACE_CLASS}]*$"), value).alias("channel"), "hours")
+    medians = exact_medians(rows, "channel", "hours").select(F.col("channel").alias("of"), "median")
+    cols = sla_columns(F.col("hours"), F.lit(None), sla_hours)
+    figures = rows.groupBy("channel").agg(*[v.alias(k) for k, v in cols.items()])
+    joined = figures.join(medians, F.col("channel").eqNullSafe(F.col("of")), "left")
+    return joined.withColumn("median_response_time_hours", F.col("median")).select("channel", *cols)
 
 
 def tag_pieces(tags: Column) -> Column:
@@ -217,10 +185,29 @@ def kpi_snapshot(merged: DataFrame, run_date=DEFAULT_RUN_DATE, sla_hours: float
     over customers finishes them.  Tickets without a customer form their own
     group and count everywhere except in CES.  Computing never writes.
     """
+    date = run_date if isinstance(run_date, Column) else utc_literal(run_date)
+    return _kpi_rows(merged, [], date, sla_hours, repeat_status)
+
+
+def monthly_kpis(merged: DataFrame, sla_hours: float = 24.0, repeat_status: int = REPEAT_STATUS) -> DataFrame:
+    """The KPI rows of each month's tickets, dated at the month's first instant.
+
+    A ticket counts in the UTC month of its creation, whenever it was updated or
+    rated; a customer's effort is taken from that month's tickets.  Tickets
+    without a readable creation date are left out.
+    """
+    day = F.trunc(utc_date(as_timestamp(merged, "created_at")), "month")
+    month = F.timestamp_micros(F.unix_date(day) * F.lit(MICROS_PER_DAY))
+    dated = merged.withColumn("month", month).where(F.col("month").isNotNull())
+    return _kpi_rows(dated, ["month"], F.col("month"), sla_hours, repeat_status)
+
+
+def _kpi_rows(merged: DataFrame, keys: list[str], date: Column, sla_hours: float, repeat_status: int) -> DataFrame:
+    """All KPIs for each value of ``keys``, one row a KPI."""
     score = F.col("satisfaction_rating")
     hours = response_hours(merged)
     resolved = F.col("status") == RESOLVED_STATUS
-    per_customer = merged.groupBy("requester_id").agg(
+    per_customer = merged.groupBy(*keys, "requester_id").agg(
         F.count(score).alias("rated"),
         F.sum(score).alias("score_sum"),
         F.count_if(score >= 4).alias("promoters"),
@@ -237,7 +224,7 @@ def kpi_snapshot(merged: DataFrame, run_date=DEFAULT_RUN_DATE, sla_hours: float
     effort = F.when(customer & (F.col("r") > 0), (F.col("r") + F.col("n")) / F.col("n"))
     promoter_pct = _pct(F.sum("promoters"), rated)
     detractor_pct = _pct(F.sum("detractors"), rated)
-    wide = per_customer.agg(
+    wide = per_customer.groupBy(*keys).agg(
         F.try_divide(F.sum("score_sum").cast("double"), rated.cast("double")).alias("csat"),
         (promoter_pct - detractor_pct).alias("nps"),
         promoter_pct.alias("nps_promoter_pct"),
@@ -246,8 +233,7 @@ def kpi_snapshot(merged: DataFrame, run_date=DEFAULT_RUN_DATE, sla_hours: float
         _pct(F.sum("within"), F.sum("resolved")).alias("sla_compliance"),
         F.try_divide(F.sum("hours_sum"), F.sum("hours_n").cast("double")).alias("avg_response_time"),
     )
-    long = wide.unpivot([], KPI_ORDER, "metric_name", "metric_value")
-    date = run_date if isinstance(run_date, Column) else utc_literal(run_date)
+    long = wide.unpivot(keys, KPI_ORDER, "metric_name", "metric_value")
     return long.filter(F.col("metric_value").isNotNull()).select(
         date.alias("date"),
         "metric_name",
@@ -315,6 +301,14 @@ _SLA_BODY = f"""
 
 SLA_SQL = f"WITH {CURRENT_TICKETS_CTE} {_SLA_BODY}"
 
+RESPONSE_TIME_BY_CHANNEL_SQL = f"""WITH {CURRENT_TICKETS_CTE},
+h AS (SELECT CASE WHEN NOT regexp_full_match(custom_fields['cf_canal'], '\\s*') THEN custom_fields['cf_canal'] END AS channel,
+             {_HOURS} AS h FROM current_tickets WHERE status = 4)
+SELECT channel, avg(h) AS avg_response_time_hours, median(h)::DOUBLE AS median_response_time_hours,
+       100.0 * count(*) FILTER (WHERE h <= 24.0) / count(*) AS sla_compliance_pct, 24.0::DOUBLE AS sla_hours,
+       count(*) FILTER (WHERE h <= 24.0) AS tickets_within_sla, count(*) AS total_resolved_tickets
+FROM h GROUP BY channel"""
+
 _TAG_COUNTS_BODY = """
   SELECT tag, count(*) AS count FROM (
     SELECT regexp_replace(unnest(string_split(array_to_string(tags, ', '), ',')), '^\\s+|\\s+$', '', 'g') AS tag
