@@ -20,6 +20,8 @@ CASES = [
     (reports.enrichment_coverage_job, report_ops.ENRICHMENT_COVERAGE_SQL),
     (reports.filter_options_job, report_ops.FILTER_OPTIONS_SQL),
     (reports.agent_workload_job, report_ops.AGENT_WORKLOAD_SQL),
+    (reports.backlog_aging_job, report_ops.BACKLOG_AGING_SQL),
+    (reports.due_date_breaches_job, report_ops.DUE_DATE_BREACHES_SQL),
     (reports.first_response_job, selection.FIRST_RESPONSE_SQL),
     (reports.ticket_explorer_job, selection.TICKET_EXPLORER_SQL),
     (reports.tickets_updated_since_job, selection.TICKETS_UPDATED_SINCE_SQL),

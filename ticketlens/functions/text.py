@@ -122,6 +122,8 @@ def _fold_accents_udf(keep_marks: bool = False):
 
 fold_accents = _fold_accents_udf()
 fold_accents.__doc__ = "Unicode NFKD, then delete nonspacing marks ('não' -> 'nao', 'ﬁ' -> 'fi')."
+# Declared as not repeatable, though it is: a filter on cleaned text is then not pushed below the cleaning, which would run it twice.
+_fold_once = _fold_accents_udf().asNondeterministic()
 decompose = _fold_accents_udf(keep_marks=True)
 decompose.__doc__ = "Unicode NFKD only; the marks stay as separate characters."
 
@@ -182,7 +184,7 @@ def fold_accents_column(text: Column) -> Column:
     source, target, python_class = decomposition_tables()
     needs_python = F.coalesce(text.rlike(python_class), F.lit(False))
     jvm = F.translate(text, source, target)
-    return F.when(needs_python, fold_accents(F.when(needs_python, text))).otherwise(jvm)
+    return F.when(needs_python, _fold_once(F.when(needs_python, text))).otherwise(jvm)
 
 
 def clean_text(text: Column | str, compat: bool = False) -> Column:

@@ -67,3 +67,12 @@ def agent_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_details(readers.scan_ticket_details(spark, data_dir))
     return selection.first_response(load_current_tickets(spark, data_dir), latest)
+
+
+def backlog_aging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.backlog_aging(load_current_tickets(spark, data_dir))
+
+
+def due_date_breaches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = latest_details(readers.scan_ticket_details(spark, data_dir))
+    return reports.due_date_breaches(load_current_tickets(spark, data_dir), latest)

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import codes
-from ticketlens.functions.timestamps import as_timestamp, iso_sql, utc_date
+from ticketlens.functions.timestamps import as_timestamp, iso_sql, utc_date, utc_literal, whole_days_between
 from ticketlens.operators.current import CURRENT_TICKETS_CTE, LATEST_DETAILS_CTE
+from ticketlens.operators.kpis import DEFAULT_RUN_DATE
 from ticketlens.operators.ratings import LATEST_RATING_CTE, MERGED_TICKETS_CTE
+from ticketlens.operators.selection import first_reply_at
 
 
 def _share_of_all(grouped: DataFrame, key: str) -> DataFrame:
@@ -199,6 +201,54 @@ def filter_options(current: DataFrame) -> DataFrame:
     return names.unionByName(prios)
 
 
+def backlog_aging(current: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Open and pending tickets by age at ``run_date`` and by priority.
+
+    Age is in whole 24-hour days.  A ticket without a readable creation date has
+    the band 'unknown'; one created after ``run_date`` is left out.
+    """
+    created, run = as_timestamp(current, "created_at"), utc_literal(run_date)
+    days = whole_days_between(created, run)
+    band = F.when(days <= 7, "0-7").when(days <= 30, "8-30").when(days <= 90, "31-90").when(days > 90, "91+").otherwise("unknown")
+    waiting = current.where(F.col("status").isin(2, 3) & (created.isNull() | (created <= run)))
+    return waiting.groupBy(band.alias("age_band"), "priority").agg(F.count(F.lit(1)).alias("count"))
+
+
+def due_date_breaches(current: DataFrame, latest: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """By support group, how many tickets missed their own due dates.
+
+    A first response is late when the first public agent message comes after
+    ``fr_due_by``, or is still missing at ``run_date`` when that has passed; only
+    tickets with a known conversation are judged.  A resolution is late when a
+    resolved or closed ticket was last updated after ``due_by``, or when an
+    unresolved one is past it at ``run_date``.  Unreadable dates are not judged.
+    """
+    run = utc_literal(run_date)
+    replies = latest.select(
+        F.col("id").alias("of"), F.col("conversations").isNotNull().alias("known"), first_reply_at(F.col("conversations")).alias("reply")
+    )
+    tickets = current.select(
+        "id",
+        "group_id",
+        F.coalesce(F.col("status").isin(4, 5), F.lit(False)).alias("done"),
+        as_timestamp(current, "updated_at").alias("updated"),
+        as_timestamp(current, "fr_due_by").alias("reply_due"),
+        as_timestamp(current, "due_by").alias("due"),
+    )
+    reply_late = F.coalesce(F.col("reply"), run) > F.col("reply_due")
+    late = F.when(F.col("done"), F.col("updated")).otherwise(run) > F.col("due")
+    judged = tickets.join(replies, F.col("id") == F.col("of"), "left").select(
+        "group_id", F.when(F.col("known"), reply_late).alias("reply_late"), late.alias("late")
+    )
+    return judged.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count("reply_late").alias("response_judged"),
+        F.count_if("reply_late").alias("response_late"),
+        F.count("late").alias("resolution_judged"),
+        F.count_if("late").alias("resolution_late"),
+    )
+
+
 # ---- DuckDB checks of the report definitions over views named like the tables ----
 
 _STATUS = codes.status_name_sql("status")
@@ -252,3 +302,24 @@ SELECT coalesce(w.agent_id, a.agent_id) AS agent_id, a.agent_name, a.agent_email
        CASE WHEN w.tickets > 0 THEN 100.0 * w.resolved / w.tickets END AS resolved_pct,
        w.avg_response_hours, w.csat, coalesce(w.rated, 0) AS rated
 FROM w FULL OUTER JOIN a ON w.agent_id = a.agent_id"""
+
+BACKLOG_AGING_SQL = f"""WITH {CURRENT_TICKETS_CTE},
+w AS (SELECT priority, epoch_us(TIMESTAMP '2026-07-01') - epoch_us({iso_sql('created_at')}) AS age
+      FROM current_tickets WHERE status IN (2, 3))
+SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 8 * 86400000000 THEN '0-7' WHEN age < 31 * 86400000000 THEN '8-30'
+            WHEN age < 91 * 86400000000 THEN '31-90' ELSE '91+' END AS age_band, priority, count(*) AS count
+FROM w WHERE age IS NULL OR age >= 0 GROUP BY ALL"""
+
+DUE_DATE_BREACHES_SQL = f"""WITH {CURRENT_TICKETS_CTE},{LATEST_DETAILS_CTE},
+r AS (SELECT id AS rid, conversations IS NOT NULL AS known, list_min(list_transform(
+        list_filter(conversations, lambda m: NOT m.incoming AND NOT m.private), lambda m: {iso_sql('m.created_at')})) AS reply
+      FROM latest_details),
+j AS (SELECT group_id, known AND {iso_sql('fr_due_by')} IS NOT NULL AS a,
+             CASE WHEN reply IS NULL THEN {iso_sql('fr_due_by')} < TIMESTAMP '2026-07-01' ELSE reply > {iso_sql('fr_due_by')} END AS a_late,
+             {iso_sql('due_by')} IS NOT NULL AND (status NOT IN (4, 5) OR status IS NULL OR {iso_sql('updated_at')} IS NOT NULL) AS b,
+             CASE WHEN status IN (4, 5) THEN {iso_sql('updated_at')} > {iso_sql('due_by')}
+                  ELSE {iso_sql('due_by')} < TIMESTAMP '2026-07-01' END AS b_late
+      FROM current_tickets LEFT JOIN r ON id = rid)
+SELECT group_id, count(*) AS tickets, count(*) FILTER (WHERE a) AS response_judged, count(*) FILTER (WHERE a AND a_late) AS response_late,
+       count(*) FILTER (WHERE b) AS resolution_judged, count(*) FILTER (WHERE b AND b_late) AS resolution_late
+FROM j GROUP BY group_id"""
