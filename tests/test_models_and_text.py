@@ -201,3 +201,55 @@ def test_lime_text_finds_the_planted_word(spark):
         rows = sorted((r for r in out if r["id"] == i), key=lambda r: r["rank"])
         assert rows[0]["word"] == "great" and rows[0]["class"] == "positive" and rows[0]["weight"] > 0.5
         assert all(abs(r["weight"]) < 0.1 for r in rows[1:])
+
+
+def test_saved_models_are_reused_and_broken_ones_replaced(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import SQLTransformer
+
+    from ticketlens.operators import models
+
+    path, trained = str(tmp_path / "model"), []
+
+    def train():
+        trained.append(len(trained) + 1)
+        return PipelineModel([SQLTransformer(statement=f"SELECT {trained[-1]} AS run FROM __THIS__")])
+
+    def run(model):
+        return model.transform(spark.range(1)).first()["run"]
+
+    assert models.load_or_train(path, train, spark)[1]
+    again, fresh = models.load_or_train(path, train, spark)
+    assert (run(again), fresh, trained) == (1, False, [1])
+    # A model whose saving stopped midway, made up here: only its metadata was written.
+    broken = tmp_path / "broken" / "version=000001" / "metadata"
+    broken.mkdir(parents=True)
+    assert models.load_or_train(str(tmp_path / "broken"), train, spark)[1]
+    assert run(models.load(str(tmp_path / "broken"))) == 2
+
+
+def test_models_are_kept_by_the_data_they_learnt_from(spark, tmp_path):
+    from ticketlens.session import model_dir
+
+    (tmp_path / "a.txt").write_text("one")
+    first = model_dir(spark, str(tmp_path), "m")
+    assert model_dir(spark, f"file://{tmp_path}", "m") == model_dir(spark, f"file://{tmp_path}", "m")
+    (tmp_path / "b.txt").write_text("two")
+    assert model_dir(spark, str(tmp_path), "m") != first
+
+
+def test_labels_come_from_scores_and_text_is_cleaned_once(spark):
+    from ticketlens.functions.text import clean_text
+    from ticketlens.operators import sentiment
+
+    texts = [(1, "resolvido muito rápido"), (2, "demorou três semanas"), (3, "atendimento normal"), (4, "curto"), (5, "nunca foi avaliado")]
+    tickets = spark.createDataFrame(texts, "id bigint, text string")
+    scores = spark.createDataFrame([(1, 5), (2, 1), (3, 4), (4, 5), (5, None)], "id bigint, satisfaction_rating int")
+    rows = sentiment.labels_from_ratings(tickets.withColumn("cleaned_text", clean_text("text")), scores)
+    assert {tuple(r) for r in rows.collect()} == {
+        (1, "resolvido muito rapido", "positive"),
+        (2, "demorou tres semanas", "negative"),
+        (3, "atendimento normal", "neutral"),
+    }
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

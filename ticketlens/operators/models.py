@@ -16,16 +16,19 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.operators import evaluation
 from ticketlens.operators.split import assign_folds, class_weights, train_test_split
+from ticketlens.sources.writers import create_empty, path_exists, version_path, versions
 
 MODEL_TYPES = ("random_forest", "boosted")
 SEED = 42
 TREES = 100
 DEPTH = 10
+#: The file that ends the saving of a model.
+COMPLETE = "_COMPLETE"
 
 
 def _check_type(model_type: str) -> None:
@@ -213,31 +216,43 @@ def mean_and_deviation(values: list[float | None]) -> tuple[float | None, float
     return mean, (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
 
 
-def save(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+def save(model: PipelineModel, path: str, spark: SparkSession | None = None) -> str:
+    """Saves ``model`` as the next version under ``path``; earlier versions stay.
+
+    A pipeline is saved in many steps.  The last one here is an empty file that
+    marks the version as complete; one without it is never loaded.
+    """
+    spark = spark or SparkSession.active()
+    known = versions(spark, path)
+    target = version_path(path, known[-1] + 1 if known else 1)
+    model.write().save(target)
+    create_empty(spark, os.path.join(target, COMPLETE))
     return path
 
 
 def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The newest complete model saved under ``path``."""
+    found = _complete(path)
+    if not found:
+        raise FileNotFoundError(f"no complete model under {path}")
+    return PipelineModel.load(found)
 
 
 def load_or_train(path: str, train_fn, spark=None) -> tuple[PipelineModel, bool]:
-    """A saved model at ``path`` when one exists, else ``train_fn()`` saved there.
+    """The newest complete model under ``path`` when there is one, else ``train_fn()``, saved there.
 
     Returns (model, trained).
     """
-    if _exists(path, spark):
-        return load(path), False
+    found = _complete(path, spark)
+    if found:
+        return PipelineModel.load(found), False
     model = train_fn()
-    save(model, path)
+    save(model, path, spark)
     return model, True
 
 
-def _exists(path: str, spark=None) -> bool:
-    if spark is None:
-        return os.path.exists(os.path.join(path, "metadata"))
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "metadata"))
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _complete(path: str, spark: SparkSession | None = None) -> str | None:
+    """The folder of the newest model under ``path`` whose saving came to its end."""
+    spark = spark or SparkSession.active()
+    saved = (version_path(path, n) for n in reversed(versions(spark, path)))
+    return next((folder for folder in saved if path_exists(spark, os.path.join(folder, COMPLETE))), None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -58,9 +59,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the model ``name`` trained on ``data_dir`` is kept, under the shared folder."""
-    import hashlib
+    """Where the model ``name`` trained on ``data_dir`` is kept, under the shared folder.
 
+    The place depends on the folder's path, size and number of files, so new data leads to a new model.
+    """
     place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    key = hashlib.md5(place.encode()).hexdigest()[:16]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    held = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
+    key = hashlib.md5(f"{place} {held.getLength()} {held.getFileCount()}".encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "models", key, name)

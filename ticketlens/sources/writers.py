@@ -33,6 +33,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """An empty file, for use as a mark."""
+    p, fs = _fs(spark, path)
+    fs.create(p).close()
+
+
 def versions(spark: SparkSession, base: str) -> list[int]:
     """Version numbers of the snapshots under ``base``, ascending."""
     p, fs = _fs(spark, base)
