@@ -40,3 +40,41 @@ def test_due_dates_by_group(spark):
     current = spark.createDataFrame(tickets, "id bigint, group_id bigint, status int, updated_at string, fr_due_by string, due_by string")
     got = reports.due_date_breaches(current, spark.createDataFrame(list(replies.items()), kind))
     assert {tuple(r) for r in got.collect()} == {(7, 4, 4, 2, 3, 2), (None, 2, 0, 0, 1, 0)}
+
+
+def test_contacts_with_one_email_are_one_person(spark):
+    # Made-up people.
+    contacts = [(5, "Eva B", " Eva@example.org", 50), (3, "Eva", "eva@example.org ", None), (3, "Eva", "eva@example.org ", None), (8, "No mail", " ", 80), (9, "None", None, None)]
+    tickets = [
+        # requester, status, created_at, score
+        (5, 2, "2026-01-02T00:00:00Z", 5),
+        (3, 4, "2026-01-01T00:00:00Z", 2),
+        (3, 3, None, None),
+        (77, None, "2026-01-03T00:00:00Z", None),
+        (None, 2, "2026-01-04T00:00:00Z", 1),
+    ]
+    got = reports.customer_profiles(
+        spark.createDataFrame(tickets, "requester_id bigint, status int, created_at string, satisfaction_rating int"),
+        spark.createDataFrame(contacts, "id bigint, name string, email string, company_id bigint"),
+    )
+    rows = {r["person_id"]: (*tuple(r)[1:7], r["last_ticket_at"] and r["last_ticket_at"].day, r["csat"]) for r in got.collect()}
+    assert rows == {
+        3: ("Eva", "eva@example.org", None, 2, 3, 2, 2, 3.5),
+        8: ("No mail", None, 80, 1, 0, 0, None, None),
+        9: ("None", None, None, 1, 0, 0, None, None),
+        77: (None, None, None, 0, 1, 0, 3, None),
+    }
+
+
+def test_profiles_cover_all_tickets_and_contacts(spark):
+    from landed import sf_dir
+
+    from ticketlens.jobs.common import load_current_tickets
+    from ticketlens.jobs.reports import customer_profiles_job
+    from ticketlens.sources import readers
+
+    for folder in ("sf0.01", "odd"):
+        total = customer_profiles_job(spark, sf_dir(folder)).agg({"ticket_count": "sum", "contact_count": "sum", "person_id": "count"}).first()
+        assert total["sum(ticket_count)"] == load_current_tickets(spark, sf_dir(folder)).where("requester_id is not null").count()
+        assert total["sum(contact_count)"] == readers.scan_contacts(spark, sf_dir(folder)).select("id").distinct().count()
+        assert customer_profiles_job(spark, sf_dir(folder)).select("person_id").distinct().count() == total["count(person_id)"]

@@ -76,3 +76,7 @@ def backlog_aging_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def due_date_breaches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_details(readers.scan_ticket_details(spark, data_dir))
     return reports.due_date_breaches(load_current_tickets(spark, data_dir), latest)
+
+
+def customer_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_profiles(load_merged_tickets(spark, data_dir), readers.scan_contacts(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import codes
+from ticketlens.functions.text import WHITESPACE_CLASS
 from ticketlens.functions.timestamps import as_timestamp, iso_sql, utc_date, utc_literal, whole_days_between
 from ticketlens.operators.current import CURRENT_TICKETS_CTE, LATEST_DETAILS_CTE
 from ticketlens.operators.kpis import DEFAULT_RUN_DATE
@@ -249,6 +250,53 @@ def due_date_breaches(current: DataFrame, latest: DataFrame, run_date=DEFAULT_RU
     )
 
 
+def customer_profiles(merged: DataFrame, contacts: DataFrame) -> DataFrame:
+    """One row per person, with the figures of the tickets requested under any of the person's contact ids.
+
+    Contacts whose e-mails are equal, but for case and outer white space, are one
+    person, known by the smallest id; a contact without an e-mail stands alone.
+    A requester who is no contact is a person with ``contact_count`` 0.
+    Tickets are counted by requester before they are joined, so a customer with
+    very many of them costs one row.
+    """
+    trimmed = F.lower(F.regexp_replace("email", f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", ""))
+    known = contacts.dropDuplicates(["id"]).select("id", "name", "company_id", F.when(trimmed != "", trimmed).alias("email"))
+    alone = F.when(F.col("email").isNull(), F.col("id"))
+    people = known.groupBy("email", alone.alias("alone")).agg(
+        F.min(F.struct("id", "name", "company_id")).alias("first"), F.count("id").alias("contact_count")
+    )
+    shared = people.where("contact_count > 1").select(F.col("email").alias("of"), F.col("first.id").alias("person"))
+    ids = known.join(shared, F.col("email") == F.col("of"), "left").select("id", F.coalesce("person", "id").alias("person"))
+
+    score = F.col("satisfaction_rating")
+    requested = merged.where("requester_id is not null").groupBy("requester_id").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(F.col("status").isin(2, 3)).alias("open"),
+        F.max(as_timestamp(merged, "created_at")).alias("last"),
+        F.sum(score).alias("score_sum"),
+        F.count(score).alias("rated"),
+    )
+    placed = requested.join(ids, F.col("requester_id") == F.col("id"), "left")
+    figures = placed.groupBy(F.coalesce("person", "requester_id").alias("person_id")).agg(
+        F.sum("tickets").alias("tickets"),
+        F.sum("open").alias("open"),
+        F.max("last").alias("last_ticket_at"),
+        F.try_divide(F.sum("score_sum").cast("double"), F.sum("rated").cast("double")).alias("csat"),
+    )
+    people = people.select(F.col("first.id").alias("person_id"), "first.name", "email", "first.company_id", "contact_count")
+    return people.join(figures, "person_id", "full").select(
+        "person_id",
+        "name",
+        "email",
+        "company_id",
+        F.coalesce("contact_count", F.lit(0)).alias("contact_count"),
+        F.coalesce("tickets", F.lit(0)).alias("ticket_count"),
+        F.coalesce("open", F.lit(0)).alias("open_count"),
+        "last_ticket_at",
+        "csat",
+    )
+
+
 # ---- DuckDB checks of the report definitions over views named like the tables ----
 
 _STATUS = codes.status_name_sql("status")
