@@ -82,14 +82,28 @@ def test_components_of_a_path_a_hub_and_a_ring(spark):
     assert sorted(map(tuple, found.collect())) == sorted(smallest.items())
 
 
+def repeating(seed: int) -> str:
+    """Four of eleven lines are repeats."""
+    return "\nback to top\n".join(" ".join(prose(seed + k, 15)) for k in range(6))
+
+
 def test_host_record_settles_suspect_documents_only(spark):
-    junk = " ".join(w + ("#" if i % 5 == 0 else "") for i, w in enumerate(prose(4, 100)))
+    junk = repeating(4)
     rows = [(k, junk, "bad", 1, "x", "y") for k in range(30)] + [(90, " ".join(prose(5, 80)), "bad", 1, "x", "y")]
     rows += [(100 + k, " ".join(prose(k, 80)), "good", 1, "x", "y") for k in range(30)] + [(200, junk, "good", 1, "x", "y"), (201, None, None, None, None, None)]
     verdict = {r.doc_id: r.kept for r in hosts.judge(spark.createDataFrame(rows, DOCS)).collect()}
     assert not any(verdict[k] for k in range(30)) and verdict[90] and verdict[200] and verdict[100] and not verdict[201]
 
 
+def test_symbols_alone_refuse_a_document_and_hosts_are_held_against_the_rest(spark):
+    menu = " ".join(w + (" |" if i % 5 == 0 else "") for i, w in enumerate(prose(4, 100)))
+    rows = [(k, repeating(k) if k < 12 else " ".join(prose(k, 80)), "worse") for k in range(40)]
+    rows += [(k, repeating(k) if k < 104 else " ".join(prose(k, 80)), "usual") for k in range(100, 500)]
+    rows += [(900, menu, "usual"), (901, repeating(9), "single")]
+    verdict = {r.doc_id: r.kept for r in hosts.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {k for k, kept in verdict.items() if not kept} == {*range(12), 900}
+
+
 def test_items_are_found_in_long_texts(spark, texts):
     item = texts[10].split()[9000:9030]
     items = spark.createDataFrame([(1, " ".join(item)), (2, "too short"), (3, None)], "item_id long, text string")

@@ -1,8 +1,9 @@
 """Quality rules whose borderline cases are settled by the record of the document's host.
 
-A document that breaks a base rule goes, and so does one that breaks a further
-rule by a wide margin.  One that breaks a further rule narrowly is suspect: it
-goes only if its host is known for failures.  For that, failures are counted by
+A document that breaks a base rule goes, and so does one with more than one symbol
+in ten words, as menus and link bars have, or with mostly repeated lines.  One that
+repeats fewer lines or has words of odd length is suspect, as good texts do so too:
+it goes only if its host is known for failures.  For that, failures are counted by
 host, the rates are drawn towards the rate of all hosts by a beta prior fitted to
 their spread, and the verdict on the host is joined back to its documents.  A
 document that breaks no rule stays, whatever its host.
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from ticketlens.llm.expressions import SPACE_CLASS, bound, shingles, words_of
 from ticketlens.llm.tables import written
 
-#: A failure rate, after shrinking, from which a host's suspect documents go.
+#: A failure rate, after shrinking, from which any host's suspect documents go.
 HOST_LIMIT = 0.5
+#: They also go from so many times the odds of failure of all hosts.
+HOST_ODDS = 2
 
 
 def _covered(windows: Column, size: int) -> Column:
@@ -66,18 +69,18 @@ def _measured(docs: DataFrame, host: str, carried: list[str]) -> DataFrame:
 def _flagged(measured: DataFrame) -> DataFrame:
     words, lines = F.col("n_words"), F.col("n_lines")
     base = (words < 50) | (100 * F.col("n_repeat_words") > 50 * words)
-    clear = (2 * F.col("n_symbols") > words) | (10 * F.col("n_dup_lines") > 6 * lines)
-    suspect = (
-        (10 * F.col("n_symbols") > words)
-        | (10 * F.col("n_dup_lines") > 3 * lines)
-        | ~F.col("word_chars").between(3 * words, 10 * words)
-    )
+    clear = (10 * F.col("n_symbols") > words) | (10 * F.col("n_dup_lines") > 6 * lines)
+    suspect = (10 * F.col("n_dup_lines") > 3 * lines) | ~F.col("word_chars").between(3 * words, 10 * words)
     return measured.withColumns({"base_failed": base, "clear": clear, "suspect": suspect})
 
 
 def host_rates(flagged: DataFrame) -> DataFrame:
-    """Documents, failures and the shrunken failure rate of each host; a null host is one host."""
-    failed = (F.col("base_failed") | F.col("suspect")).cast("long")
+    """Documents, failures, the shrunken failure rate and its ``limit`` for each host; a null host is one host.
+
+    A suspect document is itself a failure of its host.  The limit is raised by
+    what that one adds to the rate, so that only the host's others speak against it.
+    """
+    failed = (F.col("base_failed") | F.col("clear") | F.col("suspect")).cast("long")
     hosts = written(flagged.groupBy("host").agg(F.count("suspect").alias("docs"), F.sum(failed).alias("failures")), "hosts")
     total = hosts.agg(
         F.sum("docs").alias("docs"),
@@ -87,7 +90,8 @@ def host_rates(flagged: DataFrame) -> DataFrame:
     ).first()
     mean, strength = _prior(total.docs or 0, total.failures or 0, total.hosts, total.squares or 0.0)
     rate = (F.col("failures") + F.lit(mean * strength)) / (F.col("docs") + F.lit(strength))
-    return hosts.withColumn("rate", rate)
+    limit = min(HOST_LIMIT, HOST_ODDS * mean / (1 + (HOST_ODDS - 1) * mean))
+    return hosts.withColumns({"rate": rate, "limit": limit + (1 - limit) / (F.col("docs") + F.lit(strength))})
 
 
 def _prior(docs: int, failures: int, hosts: int, squares: float) -> tuple[float, float]:
@@ -105,9 +109,9 @@ def _prior(docs: int, failures: int, hosts: int, squares: float) -> tuple[float,
 
 def _judged(docs: DataFrame, host: str, carried: list[str]) -> DataFrame:
     flagged = written(_flagged(_measured(docs, host, carried)), "measured")
-    rates = host_rates(flagged).select(F.col("host").alias("of"), F.col("rate").alias("host_rate"))
+    rates = host_rates(flagged).select(F.col("host").alias("of"), F.col("rate").alias("host_rate"), "limit")
     joined = flagged.join(rates, F.col("host").eqNullSafe(F.col("of")), "left")
-    refused = F.col("base_failed") | F.col("clear") | (F.col("suspect") & (F.col("host_rate") >= HOST_LIMIT))
+    refused = F.col("base_failed") | F.col("clear") | (F.col("suspect") & (F.col("host_rate") >= F.col("limit")))
     return joined.withColumn("kept", ~refused)
 
 
