@@ -111,15 +111,25 @@ def test_items_are_found_in_long_texts(spark, texts):
     assert leaks.without_leaks(table(spark, texts), items).count() == len(texts) - 1
 
 
-def test_sources_stay_within_one_block_of_their_share(spark):
-    weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 1.0), (None, 1.7)], "source string, weight double")
-    slots = sorted(mixing.cycle(weights, 97).collect(), key=lambda r: r.slot)
-    assert [r.slot for r in slots] == list(range(slots[0].slots))
-    given = dict.fromkeys(("a", "b", "c", None), 0)
-    for t, row in enumerate(slots, 1):
-        given[row.source] += 1
-        share = {r.source: r.share for r in slots}
-        assert all(abs(given[s] - t * share[s] / len(slots)) < 1 for s in given)
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"a": 5.0, "b": 3.0, "c": 1.0, None: 1.7},
+        {"a": 0.6004, "b": 0.3, None: 0.0996},
+        {"a": 1500.0} | {f"small {k}": 1.0 for k in range(1500)},
+    ],
+)
+def test_sources_stay_within_one_block_of_their_share(spark, weights):
+    slots, total = 12_000, sum(weights.values())
+    stated = spark.createDataFrame(list(weights.items()), "source string, weight double")
+    rows = stated.select("source", F.explode(F.sequence(F.lit(0), F.ceil(F.col("weight") / total * slots) + 1)).alias("doc_id"), F.lit(1).alias("n_chars"))
+    placed = sorted((r.slot, r.source) for r in mixing.mix(rows, stated, block_size=1).select("slot", "source").where(f"slot < {slots}").collect())
+    assert [slot for slot, _ in placed] == list(range(slots))
+    given = dict.fromkeys(weights, 0)
+    for t, (_, source) in enumerate(placed, 1):
+        given[source] += 1
+        if t % 50 == 0 or len(weights) < 9:
+            assert all(abs(given[s] - t * w / total) < 1 for s, w in weights.items())
 
 
 def test_mix_keeps_all_rows(spark, texts):

@@ -4,14 +4,19 @@ Every source's documents are laid end to end in a fixed random order and cut int
 blocks of equal size.  The k-th block of a source with weight w may be placed from
 slot floor(k / w) on and must be placed before slot ceil((k + 1) / w).  Giving each
 slot to the released block with the earliest deadline keeps every source within
-one block of its share at all times.  The pattern repeats, so it is worked out
-for one cycle and then applied to all blocks at once.
+one block of its share at all times.  Exact weights have no cycle that could be
+repeated, so one task deals out the slots of all blocks.  It sees the number of
+blocks of each source only, never a document.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
+from collections.abc import Iterator
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,48 +34,47 @@ def _size(column: str) -> Column:
     return F.greatest(F.coalesce(F.col(column).cast("long"), F.lit(1)), F.lit(1))
 
 
-def cycle(weights: DataFrame, slots: int = 1000) -> DataFrame:
-    """One cycle of the schedule: ``source``, its ``share`` of slots, ``turn`` within the share, ``slot`` and ``slots``.
-
-    Weights are rounded to whole slots, at least one each, so the cycle can be a
-    little longer than ``slots``.  Sources without a positive weight have no slot.
-    ``weights`` is the user's statement, one row a source; it is held in one row.
+def _dealt(sources: list[tuple[str | None, float, int]]) -> Iterator[tuple[str | None, int, int]]:
+    """Source, block and slot of all blocks, by slot, for the sources' names, weights and numbers of blocks."""
+    sources = sorted(sources, key=lambda s: (s[1], s[0] is None, s[0] or ""))
+    # Whole numbers in the exact proportions of the weights.
+    ratios = [weight.as_integer_ratio() for _, weight, _ in sources]
+    finest = max((below for _, below in ratios), default=1)
+    parts = [above * (finest // below) for above, below in ratios]
+    total, slot = sum(parts), 0
+    waiting = [(0, i, 0) for i, (_, _, blocks) in enumerate(sources) if blocks]
+    released = []
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, i, block = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(block + 1) * total // parts[i]), i, block))
+        _, i, block = heapq.heappop(released)
+        yield sources[i][0], block, slot
+        slot += 1
+        if block + 1 < sources[i][2]:
+            heapq.heappush(waiting, ((block + 1) * total // parts[i], i, block + 1))
+
+
+def schedule(weights: DataFrame, lengths: DataFrame) -> DataFrame:
+    """``source``, ``block`` and ``slot`` of every block.
+
+    ``weights`` has ``source`` and ``weight``, ``lengths`` has ``source`` and
+    ``blocks``, one row a source each.  Sources without a positive weight have
+    no slot; those without blocks leave theirs empty.
     """
-    usable = weights.where("weight > 0")
-    total = Window.partitionBy()
-    share = F.greatest(F.round(F.col("weight") / F.sum("weight").over(total) * slots), F.lit(1)).cast("long")
-    listed = usable.select("source", share.alias("share")).agg(
-        F.sort_array(F.collect_list(F.struct("share", "source"))).alias("sources"), F.sum("share").alias("slots")
-    )
-    listed = listed.where("slots > 0").withColumn("shares", F.col("sources.share"))
-    # given: blocks placed so far by source; plan: the source of each slot.
-    # A one-element array binds the choice, so that it is made once a slot.
-    planned = listed.withColumn(
-        "plan",
-        F.expr(
-            """
-            aggregate(
-              sequence(0L, slots - 1),
-              named_struct('given', transform(shares, a -> 0L), 'plan', cast(array() as array<int>)),
-              (state, t) -> transform(
-                array(
-                  array_min(filter(
-                    transform(shares, (a, s) -> named_struct(
-                      'deadline', ((state.given[s] + 1) * slots + a - 1) div a,
-                      's', s,
-                      'released', state.given[s] < a and state.given[s] * slots div a <= t)),
-                    x -> x.released)).s),
-                s -> named_struct(
-                  'given', transform(state.given, (k, i) -> if(i = s, k + 1, k)),
-                  'plan', concat(state.plan, array(s))))[0],
-              state -> state.plan)
-            """
-        ),
-    )
-    each = planned.select("slots", "sources", F.posexplode("plan").alias("slot", "s"))
-    each = each.select("slots", "slot", F.get("sources", F.col("s")).alias("of")).select("slots", "slot", "of.*")
-    turn = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1
-    return each.withColumn("turn", turn.cast("long"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sources = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+        for rows in batched(_dealt(sources), 10_000):
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64()))]
+            yield pa.record_batch(columns, ["source", "block", "slot"])
+
+    same = F.col("w.source").eqNullSafe(F.col("l.source"))
+    usable = weights.where("weight > 0").alias("w").join(lengths.alias("l"), same, "left")
+    usable = usable.select("w.source", F.col("w.weight").cast("double"), F.coalesce("l.blocks", F.lit(0)).cast("long").alias("blocks"))
+    return usable.repartition(1).mapInArrow(deal, "source string, block long, slot long")
 
 
 def mix(
@@ -106,9 +110,10 @@ def mix(
     lots = max(1, math.isqrt(docs.count()))
     rows = rows.withColumn("lot", F.pmod("draw", F.lit(lots)))
     offsets = rows.groupBy("source", "lot").agg(F.sum("size").alias("total"))
-    before = F.sum("total").over(Window.partitionBy("source").orderBy("lot")) - F.col("total")
-    offsets = written(offsets.select("source", "lot", before.alias("offset")), "lots")
-    plan = written(cycle(weights), "cycle")
+    until = F.sum("total").over(Window.partitionBy("source").orderBy("lot"))
+    offsets = written(offsets.select("source", "lot", (until - F.col("total")).alias("offset"), until.alias("until")), "lots")
+    lengths = offsets.groupBy("source").agg(F.ceil(F.max("until") / block_size).alias("blocks"))
+    plan = written(schedule(weights, lengths), "schedule")
 
     own = Window.partitionBy("source", "lot").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("within", F.sum("size").over(own) - F.col("size")).alias("r")
@@ -117,13 +122,9 @@ def mix(
     placed = placed.join(offsets.alias("o"), same).select("r.row", "r.source", start.alias("start"))
     placed = placed.withColumn("block", F.floor(F.col("start") / block_size))
 
-    shares = plan.select("source", "share", "slots").distinct()
-    shares = placed.alias("p").join(shares.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")), "left")
-    turned = shares.select("p.*", "share", "slots", (F.col("block") % F.col("share")).alias("turn"))
-    same = F.col("t.source").eqNullSafe(F.col("c.source")) & (F.col("t.turn") == F.col("c.turn"))
-    slot = F.floor(F.col("t.block") / F.col("t.share")) * F.col("t.slots") + F.col("c.slot")
-    joined = turned.alias("t").join(plan.alias("c"), same, "left")
-    return joined.select("t.row", "t.source", "t.block", F.coalesce(slot, F.lit((1 << 63) - 1)).alias("slot"), "t.start")
+    same = F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.block") == F.col("s.block"))
+    joined = placed.alias("p").join(plan.alias("s"), same, "left")
+    return joined.select("p.row", "p.source", "p.block", F.coalesce("s.slot", F.lit((1 << 63) - 1)).alias("slot"), "p.start")
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
