@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import hosts, jaccard, language, leaks, mixing, personal, tokens, toxicity, warc
+from ticketlens.llm import filter_audit, hosts, jaccard, kernel_quality, language, leaks, mixing, personal, tokens, toxicity, warc, whitening
 from ticketlens.session import new_run_dir
 
 
@@ -86,3 +86,21 @@ def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(F.sort_array(ranked), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select("doc_id", *(count(k) for k in personal.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("base", "added").alias("spans"))
+
+
+def whitening_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their sixteen leading components, with unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is good, and whether the model could have learnt from it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    found = kernel_quality.score_quality(_documents(spark, data_dir), labels, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def filter_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five usual filters remove in every order, by language."""
+    return filter_audit.audit_usual_filters(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
