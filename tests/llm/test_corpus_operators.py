@@ -218,3 +218,93 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         tokens.encoded(docs, file), language.identify(with_lang, F.lit(True)), toxicity.score_toxicity(docs, labels, F.lit(True)), personal.find_personal(docs),
     ):
         assert result.count() == 0
+
+
+def test_short_items_are_found_whole(spark):
+    docs = spark.createDataFrame([(1, "Some words, the END here", 0), (2, "the other end", 0), (3, "", 0), (4, None, 0)], "doc_id long, text string, `a.b` int")
+    items = spark.createDataFrame([(1, "the end"), (2, "words"), (3, "!"), (4, "other end the")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in leaks.find_leaks(docs, items).collect()) == [(1, 1), (1, 2)]
+    assert [r.doc_id for r in leaks.without_leaks(docs, items).orderBy("doc_id").collect()] == [2, 3, 4]
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(prose(1, 60))
+    rows = [(3, text, 0), (3, text, 0), (5, text, 1), (6, None, 0), (6, None, 0), (7, "other words", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` int")
+    assert sorted(r.doc_id for r in jaccard.one_of_each(docs).collect()) == [3, 6, 6, 7]
+
+
+def archive(path, records: list[bytes]) -> None:
+    import gzip
+
+    path.write_bytes(b"".join(gzip.compress(r) for r in records))
+
+
+def test_foreign_and_damaged_archives(spark, tmp_path):
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + b"payload\r\n\r\n" * 9_000  # no length of its own
+    head = b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Type: %s\r\nContent-Length: %d\r\n\r\n"
+    info = head % (b"warcinfo", b"application/warc-fields", 4) + b"a: b\r\n\r\n"
+    response = head % (b"response", b"application/http", len(page)) + page + b"\r\n\r\n"
+    archive(tmp_path / "good", [info, response])
+    files = spark.createDataFrame([(str(tmp_path / "good"),)], "file string")
+    got = warc.read_warc(files).orderBy("payload_bytes").collect()
+    assert [(r.record_type, r.payload_bytes, r.page_id) for r in got] == [("warcinfo", 4, None), ("response", 99_000, None)]
+    assert got[1].payload_digest == hashlib.sha256(b"payload\r\n\r\n" * 9_000).hexdigest()
+
+    wrong = response.replace(b"Content-Type", b"WARC-Payload-Digest: sha1:AAAA\r\nContent-Type", 1)
+    archive(tmp_path / "digest", [wrong])
+    (tmp_path / "cut").write_bytes((tmp_path / "good").read_bytes()[:-50])
+    archive(tmp_path / "short", [response[:-5_000]])
+    for name, message in (("digest", "does not match"), ("cut", "ends within"), ("short", "shorter")):
+        with open(tmp_path / name, "rb") as stream, pytest.raises(ValueError, match=message):
+            for pieces in warc._members(stream):
+                warc.read_record(pieces)
+
+
+def test_listed_files_are_read_by_a_task_each(spark):
+    from ticketlens.llm.files import one_a_task
+
+    files = spark.range(40)
+    assert one_a_task(files).select(F.spark_partition_id()).distinct().count() == 40
+
+
+def test_loose_forms_of_all_kinds_are_learnt(spark):
+    draw, rows = random.Random(6), []
+
+    def card() -> str:
+        digits = "4" + "".join(str(draw.randrange(10)) for _ in range(14))
+        return next(digits + c for c in "0123456789" if personal.luhn(digits + c))
+
+    def known(kind: str) -> str:  # made up: random numbers and names
+        if kind == "card":
+            return card()
+        if kind == "ip":
+            return ".".join(str(draw.randrange(256)) for _ in range(4))
+        return f"+{draw.randrange(10**10, 10**11)}" if kind == "phone" else f"{prose(draw.randrange(10**6), 1)[0]}@host.org"
+
+    for k in range(2_400):
+        noise = f"id={draw.randrange(10**8, 10**13)} of 2024-01-{draw.randrange(10, 30)} v{draw.randrange(9)},{draw.randrange(999)},{draw.randrange(999)},{draw.randrange(999)}"
+        rows.append((k, f"{' '.join(prose(k, 8))} {known(personal.KINDS[k % 4])} and {noise}"))
+    planted = {9_000 + k: (kind, personal.loosened(kind, known(kind), k // 4)) for k in range(16) for kind in [personal.KINDS[k % 4]]}
+    rows += [(k, f"{' '.join(prose(k, 8))} {form} and so on") for k, (_, form) in planted.items()]
+    rows += [(10_000 + k, " ".join(prose(k, 50))) for k in range(20)]
+    found = {r.doc_id: r for r in personal.find_personal(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    caught = [any(s.kind == kind for s in found[k].added) for k, (kind, _) in planted.items()]
+    assert sum(caught) >= 14 and all(sum(caught[k::4]) for k in range(4))
+    assert not any(found[10_000 + k].added or found[10_000 + k].base for k in range(20))
+
+
+def test_extra_fields_do_not_change_a_layout():
+    record = {"id": 7, "conversations": [{"from": "human", "value": "hi", "name": "x"}, {"from": "gpt", "value": None}]}
+    assert chat.turns_of(record) == [("user", "hi"), ("assistant", "")]
+
+
+def test_chats_round_trip_through_the_table(spark):
+    rows = [(1, 1, "user", "a"), (1, 2, "assistant", None), (1, 2, "assistant", "<|im_end|>"), (2, None, None, "x"), (2, 0, "assistant", "y")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {r.conv_id: r for r in chat.checksums(chat.format_records(chat.records_of_turns(turns))).collect()}
+    want = {1: ("user\na\nassistant\n\nassistant\n<|im_end|>\n", "<|im_end|>"), 2: ("\nx\nassistant\ny\n", "y")}
+    for k, (texts, loss) in want.items():
+        assert got[k].turns_sha256 == hashlib.sha256(texts.encode()).hexdigest()
+        assert (got[k].loss_chars, got[k].loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+    assert chat.checksums(chat.format_records(chat.records_of_turns(turns.where("false")))).count() == 0

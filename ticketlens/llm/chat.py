@@ -2,7 +2,8 @@
 
 Records come as JSON.  A record's layout is told by its fingerprint, a hash of
 its nested field paths, which selects a mapping from ``LAYOUTS``; a new layout is
-a new entry there.
+a new entry there.  Paths that no layout uses do not count, so that a name or an id
+beside the texts changes nothing.
 """
 
 from __future__ import annotations
@@ -46,8 +47,11 @@ def field_paths(value, at: str = "") -> Iterator[str]:
         yield at
 
 
+USED = {path for paths, _ in LAYOUTS for path in paths}
+
+
 def fingerprint(paths) -> str:
-    return hashlib.sha256("\n".join(sorted(set(paths))).encode()).hexdigest()
+    return hashlib.sha256("\n".join(sorted(USED.intersection(paths))).encode()).hexdigest()
 
 
 MAPPINGS = {fingerprint(paths): mapping for paths, mapping in LAYOUTS}
@@ -58,7 +62,7 @@ def turns_of(record: dict) -> list[tuple[str, str]] | None:
     mapping = MAPPINGS.get(fingerprint(field_paths(record)))
     if isinstance(mapping, tuple):
         turns, role, text = mapping
-        return [(ROLES.get(t[role], t[role]) or "", t[text] or "") for t in record[turns]]
+        return [(ROLES.get(t.get(role), t.get(role)) or "", t.get(text) or "") for t in record[turns]]
     return mapping and [(role, "\n".join(record[f] for f in fields if record[f])) for role, fields in mapping]
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def located(path: str) -> tuple[fs.FileSystem, str]:
@@ -31,3 +34,13 @@ def opened(path: str):
     """A random-access input file."""
     system, inner = located(path)
     return system.open_input_file(inner)
+
+
+def one_a_task(listed: DataFrame) -> DataFrame:
+    """The list of files dealt out so that each is read by a task of its own.
+
+    The number of tasks is stated, since the planner would judge by the length of the
+    list, not by that of the files, and merge them.
+    """
+    place = F.row_number().over(Window.orderBy(*listed.columns)) - 1
+    return listed.withColumn("place", place).repartitionById(max(1, listed.count()), "place").drop("place")

@@ -295,7 +295,13 @@ def _across(entries: DataFrame, found: DataFrame, percent: int) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each component, the rows of its smallest ``doc_id`` stay."""
-    groups = near_duplicates(docs, shingle_size, percent)
-    copies = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without near copies: of each component, one row of its smallest ``doc_id`` stays.
+
+    Texts without words are copies of nothing, so all of their rows stay unless another row
+    with their ``doc_id`` has words.
+    """
+    groups = near_duplicates(docs, shingle_size, percent).where("n_shingles > 0 and doc_id is not null")
+    found = groups.groupBy(F.col("doc_id").alias("copy")).agg(F.max(F.col("doc_id") == F.col("component_id")).alias("first"), F.count("doc_id").alias("rows"))
+    found = written(found.where("rows > 1 or not first"), "copies")
+    repeated = docs.join(found.where("first"), F.col("doc_id") == F.col("copy"), "left_semi")
+    return docs.join(found, F.col("doc_id") == F.col("copy"), "left_anti").union(repeated.dropDuplicates(["doc_id"]))

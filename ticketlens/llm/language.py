@@ -138,7 +138,8 @@ def identify(docs: DataFrame, usable: Column, rows: int = 60, chars: int = 30_00
     documents and ``chars`` characters a language.  Whole texts are scored, on
     ``text`` alone.  ``score`` is the winner's share when languages are weighted
     by the inverse tenth power of their phrase counts; a tie goes to the first
-    name.  A text that is null or has no letter is ``und`` with score 0, and so
+    name.  Phrases also end after every 256th byte, where the text is cut to be
+    read in parallel, for all languages alike.  A text that is null or has no letter is ``und`` with score 0, and so
     is every text when nothing can be learnt.  One row per input row, repeated
     rows included; an empty table gives an empty one.
     """
@@ -158,7 +159,7 @@ def identify(docs: DataFrame, usable: Column, rows: int = 60, chars: int = 30_00
                 yield pa.record_batch({"doc_id": own.column("doc_id"), "lettered": own.column("lettered"), "best": pa.array(best, pa.string()), "share": pa.array(share)})
 
     lettered = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)).alias("lettered")
-    scored = docs.select("doc_id", lettered, "text").mapInArrow(score, "doc_id long, lettered boolean, best string, share double")
+    scored = docs.select(F.col("doc_id").cast("long"), lettered, "text").mapInArrow(score, "doc_id long, lettered boolean, best string, share double")
     return scored.select(
         "doc_id",
         F.when(F.col("lettered"), F.col("best")).otherwise("und").alias("lang_pred"),

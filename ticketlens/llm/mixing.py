@@ -4,25 +4,29 @@ Every source's documents are laid end to end in a fixed random order and cut int
 blocks of equal size.  The k-th block of a source with weight w may be placed from
 slot floor(k / w) on and must be placed before slot ceil((k + 1) / w).  Giving each
 slot to the released block with the earliest deadline keeps every source within
-one block of its share at all times.  Exact weights have no cycle that could be
-repeated, so one task deals out the slots of all blocks.  It sees the number of
-blocks of each source only, never a document.
+one block of its share at all times.
+
+Slots depend on all earlier ones, so they are dealt out in one go.  That sees the
+sources' weights only, never a document, and unless a block size is asked for, blocks
+grow with the corpus while their number stays the same.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Iterator
-from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ticketlens.llm.expressions import bound
 from ticketlens.llm.tables import written
 
+#: Slots from the first document to the last one, if no block size is given.
+SLOTS = 1 << 15
+#: Slots dealt out between two additions to the list of all.
+STRETCH = 256
+
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.7, source: str = "source", size: str = "n_chars") -> DataFrame:
     """``source`` and ``weight``: each source's total size to a power below 1, which lifts small sources."""
@@ -34,97 +38,120 @@ def _size(column: str) -> Column:
     return F.greatest(F.coalesce(F.col(column).cast("long"), F.lit(1)), F.lit(1))
 
 
-def _dealt(sources: list[tuple[str | None, float, int]]) -> Iterator[tuple[str | None, int, int]]:
-    """Source, block and slot of all blocks, by slot, for the sources' names, weights and numbers of blocks."""
-    sources = sorted(sources, key=lambda s: (s[1], s[0] is None, s[0] or ""))
-    # Whole numbers in the exact proportions of the weights.
-    ratios = [weight.as_integer_ratio() for _, weight, _ in sources]
-    finest = max((below for _, below in ratios), default=1)
-    parts = [above * (finest // below) for above, below in ratios]
-    total, slot = sum(parts), 0
-    waiting = [(0, i, 0) for i, (_, _, blocks) in enumerate(sources) if blocks]
-    released = []
-    while waiting or released:
-        if not released:
-            slot = max(slot, waiting[0][0])
-        while waiting and waiting[0][0] <= slot:
-            _, i, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * total // parts[i]), i, block))
-        _, i, block = heapq.heappop(released)
-        yield sources[i][0], block, slot
-        slot += 1
-        if block + 1 < sources[i][2]:
-            heapq.heappush(waiting, ((block + 1) * total // parts[i], i, block + 1))
-
-
-def schedule(weights: DataFrame, lengths: DataFrame) -> DataFrame:
-    """``source``, ``block`` and ``slot`` of every block.
-
-    ``weights`` has ``source`` and ``weight``, ``lengths`` has ``source`` and
-    ``blocks``, one row a source each.  Sources without a positive weight have
-    no slot; those without blocks leave theirs empty.
+def _dealt(sources: Column, parts: Column, slots: int) -> Column:
+    """The block that takes each slot, as ``at`` (its source's position) and ``block``; null for an empty slot.
+
+    ``sources`` lists each source's share as a whole number, ``parts`` is their sum.
     """
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sources = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
-        for rows in batched(_dealt(sources), 10_000):
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64()))]
-            yield pa.record_batch(columns, ["source", "block", "slot"])
+    def timed(block: Column, at: Column, share: Column) -> Column:
+        # Compared by deadline first, then by position.
+        deadline = F.call_function("div", (block + 1) * parts + share - 1, share)
+        release = F.call_function("div", block * parts, share)
+        return F.struct(deadline.alias("deadline"), at.alias("at"), block.alias("block"), release.alias("release"), share.alias("share"))
+
+    def give(state: Column, slot: Column) -> Column:
+        def advance(taken: Column) -> Column:
+            after = F.transform(state["next"], lambda s: F.when(s["at"] == taken["at"], timed(s["block"] + 1, s["at"], s["share"])).otherwise(s))
+            after = F.when(taken.isNull(), state["next"]).otherwise(after)
+            return F.struct(after.alias("next"), F.concat(state["given"], F.array(F.struct(taken["at"].alias("at"), taken["block"].alias("block")))).alias("given"))
 
-    same = F.col("w.source").eqNullSafe(F.col("l.source"))
-    usable = weights.where("weight > 0").alias("w").join(lengths.alias("l"), same, "left")
-    usable = usable.select("w.source", F.col("w.weight").cast("double"), F.coalesce("l.blocks", F.lit(0)).cast("long").alias("blocks"))
-    return usable.repartition(1).mapInArrow(deal, "source string, block long, slot long")
+        return bound(F.array_min(F.filter(state["next"], lambda s: s["release"] <= slot)), advance)
 
+    def stretch(state: Column, first: Column) -> Column:
+        own = F.aggregate(F.sequence(first, first + (STRETCH - 1)), F.struct(state["next"].alias("next"), none.alias("given")), give)
+        return bound(own, lambda x: F.struct(x["next"].alias("next"), F.concat(state["given"], F.array(x["given"])).alias("given")))
 
-def mix(
+    none = F.array().cast("array<struct<at:int,block:bigint>>")
+    start = F.transform(sources, lambda share, at: timed(F.lit(0).cast("long"), at, share))
+    state = F.struct(start.alias("next"), F.array().cast("array<array<struct<at:int,block:bigint>>>").alias("given"))
+    firsts = F.sequence(F.lit(0).cast("long"), F.lit(max(slots - 1, 0)).cast("long"), F.lit(STRETCH).cast("long"))
+    return F.aggregate(firsts, state, stretch, lambda x: F.flatten(x["given"]))
+
+
+def schedule(weights: DataFrame, slots: int) -> DataFrame:
+    """``source``, ``block`` and ``slot`` of every block of the first ``slots`` slots.
+
+    ``weights`` has ``source`` and ``weight``, one row a source.  Sources without a
+    positive weight have no slot.
+    """
+    usable = weights.where("weight > 0").select("source", F.col("weight").cast("double").alias("weight"))
+    total = usable.agg(F.sum("weight")).first()[0] or 1.0
+    # Shares as whole numbers, as fine as products with the number of slots allow.  A power of two leaves whole weights exact.
+    finest = 61 - (slots + STRETCH).bit_length() - math.ceil(math.log2(total))
+    share = F.greatest(F.round(F.col("weight") * 2.0**finest), F.lit(1.0)).cast("long")
+    listed = usable.select(F.struct("weight", "source", share.alias("share")).alias("s")).agg(F.sort_array(F.collect_list("s")).alias("sources"))
+    shares = F.transform("sources", lambda s: s["share"])
+    parts = F.aggregate(shares, F.lit(0).cast("long"), lambda a, b: a + b)
+    listed = listed.where(F.size("sources") > 0).select("sources", shares.alias("shares"), parts.alias("parts"))
+    dealt = listed.select("sources", F.posexplode(_dealt(F.col("shares"), F.col("parts"), slots)).alias("slot", "taken"))
+    names = F.get("sources", F.col("taken.at"))["source"]
+    return dealt.where("taken.at is not null").select(names.alias("source"), "taken.block", F.col("slot").cast("long"))
+
+
+def places(
     docs: DataFrame,
     weights: DataFrame,
-    block_size: int = 65_536,
+    block_size: int | None = None,
     source: str = "source",
     size: str = "n_chars",
     key: str = "doc_id",
-    carried: list[str] | None = None,
 ) -> DataFrame:
+    """Where the documents of each ``key`` and ``source`` lie: ``block``, ``slot`` and ``start``, one row each."""
+    rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{source}`").cast("string").alias("source"), _size(size).alias("size"))
+    rows = written(rows.groupBy("source", "key").agg(F.sum("size").alias("size")).withColumn("draw", F.xxhash64("key")), "sizes")
+    # About as many lots as rows in a lot: neither a lot nor a source's list of lots outgrows a task.
+    lots = max(1, math.isqrt(rows.count()))
+    rows = rows.withColumn("lot", F.pmod("draw", F.lit(lots)))
+    offsets = rows.groupBy("source", "lot").agg(F.sum("size").alias("total"))
+    until = F.sum("total").over(Window.partitionBy("source").orderBy("lot"))
+    offsets = written(offsets.select("source", "lot", (until - F.col("total")).alias("offset"), until.alias("until")), "lots")
+    sizes = offsets.groupBy("source").agg(F.max("until").alias("size"))
+    # How long the mix lasts: until the last source that has a weight has run out.
+    shares = weights.where("weight > 0").select("source", (F.col("weight") / F.sum("weight").over(Window.partitionBy())).alias("share")).alias("w")
+    lasting = sizes.alias("z").join(shares, F.col("z.source").eqNullSafe(F.col("w.source"))).agg(F.max(F.col("size") / F.col("share"))).first()[0] or 1.0
+    block_size = block_size or max(1, math.ceil(lasting / SLOTS))
+    plan = written(schedule(weights, math.ceil(lasting / block_size) + 1), "schedule")
+
+    own = Window.partitionBy("source", "lot").orderBy("draw", "key").rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.withColumn("within", F.sum("size").over(own) - F.col("size")).alias("r")
+    same = F.col("r.source").eqNullSafe(F.col("o.source")) & (F.col("r.lot") == F.col("o.lot"))
+    start = F.col("o.offset") + F.col("r.within")
+    placed = placed.join(offsets.alias("o"), same).select("r.source", "r.key", start.alias("start"))
+    placed = placed.withColumn("block", F.floor(F.col("start") / block_size)).alias("p")
+
+    same = F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.block") == F.col("s.block"))
+    joined = placed.join(plan.alias("s"), same, "left")
+    return joined.select("p.source", "p.key", "p.block", F.coalesce("s.slot", F.lit((1 << 63) - 1)).alias("slot"), "p.start")
+
+
+def mix(docs: DataFrame, weights: DataFrame, source: str = "source", key: str = "doc_id", carried: list[str] | None = None, **options) -> DataFrame:
     """Each row of ``docs`` with its place in the mix.
 
     Returns the ``carried`` columns (all by default) as the struct ``row``, and
     ``source``, ``block``, ``slot`` and ``start``: ordered by the last two, the
     rows are in mixed order.  No row is dropped or repeated.  A source that runs
-    out leaves its slots empty, and the rest keep their proportions.
+    out leaves its slots empty, and the rest keep their proportions.  ``block_size``
+    defaults to what makes ``SLOTS`` slots; work on the slots grows with their number
+    times that of the sources.  The texts stay out of all this and are only met by
+    their places at the end.
 
     A document lies in the block in which it starts, and one longer than a block
     takes the place of several.  A null size, or one below 1, counts as 1.  A
     null source is one source.  A source without a weight comes after all others,
-    with null ``slot`` replaced by the largest number.  Equal rows keep one place
-    each; ties of ``key`` are ordered by size.  An empty table gives an empty one.
+    with null ``slot`` replaced by the largest number.  Rows of a source that share
+    their ``key`` share one place as long as all of them.  An empty table gives an
+    empty one.
     """
     carried = docs.columns if carried is None else carried
+    placed = written(places(docs, weights, source=source, key=key, **options), "places").alias("p")
     rows = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in carried)).alias("row"),
-        F.col(source).cast("string").alias("source"),
-        _size(size).alias("size"),
-        F.xxhash64(F.col(key)).alias("draw"),
-    )
-    # About as many lots as rows in a lot: neither a lot nor a source's list of lots outgrows a task.
-    lots = max(1, math.isqrt(docs.count()))
-    rows = rows.withColumn("lot", F.pmod("draw", F.lit(lots)))
-    offsets = rows.groupBy("source", "lot").agg(F.sum("size").alias("total"))
-    until = F.sum("total").over(Window.partitionBy("source").orderBy("lot"))
-    offsets = written(offsets.select("source", "lot", (until - F.col("total")).alias("offset"), until.alias("until")), "lots")
-    lengths = offsets.groupBy("source").agg(F.ceil(F.max("until") / block_size).alias("blocks"))
-    plan = written(schedule(weights, lengths), "schedule")
-
-    own = Window.partitionBy("source", "lot").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = rows.withColumn("within", F.sum("size").over(own) - F.col("size")).alias("r")
-    same = F.col("r.source").eqNullSafe(F.col("o.source")) & (F.col("r.lot") == F.col("o.lot"))
-    start = F.col("o.offset") + F.col("r.within")
-    placed = placed.join(offsets.alias("o"), same).select("r.row", "r.source", start.alias("start"))
-    placed = placed.withColumn("block", F.floor(F.col("start") / block_size))
-
-    same = F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.block") == F.col("s.block"))
-    joined = placed.alias("p").join(plan.alias("s"), same, "left")
-    return joined.select("p.row", "p.source", "p.block", F.coalesce("s.slot", F.lit((1 << 63) - 1)).alias("slot"), "p.start")
+        F.col(f"`{source}`").cast("string").alias("source"),
+        F.col(f"`{key}`").alias("key"),
+    ).alias("r")
+    same = F.col("r.source").eqNullSafe(F.col("p.source")) & F.col("r.key").eqNullSafe(F.col("p.key"))
+    return rows.join(placed, same).select("r.row", "r.source", "p.block", "p.slot", "p.start")
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:

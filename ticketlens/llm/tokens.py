@@ -17,13 +17,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
 
-from ticketlens.llm.files import created, opened, own_name
+from ticketlens.llm.files import created, one_a_task, opened, own_name
 from ticketlens.llm.tables import written
 from ticketlens.llm.words import row_ranges
 from ticketlens.session import new_run_dir
@@ -48,6 +46,8 @@ class Encoder:
     JOINED = 256
 
     def __init__(self, definition: str):
+        from tokenizers import Tokenizer  # the library's other parts work without it
+
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.by_piece = '"ByteLevel"' in definition and '"use_regex":true' in re.sub(r"\s", "", definition)
@@ -138,18 +138,58 @@ class _SequenceFile:
         self.stream.close()
 
 
-def write_tokens(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, length: int = 2048, order: list[Column] | None = None
-) -> DataFrame:
+class _Output:
+    """A token file and the index of its documents, written together."""
+
+    KINDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
+
+    def __init__(self, folder: str, encoder: Encoder, end_id: int, length: int, source: str, row: int):
+        self.path, self.encoder, self.source, self.row, self.total = own_name(folder, ".arrow"), encoder, source, row, 0
+        self.end = np.array([end_id], dtype=encoder.kind).tobytes()
+        self.sequences = _SequenceFile(self.path, encoder.kind, length)
+        self.stream = created(self.path + ".docs")
+        self.index = pa.ipc.new_file(self.stream, self.KINDS)
+
+    def add(self, rows: pa.RecordBatch) -> None:
+        for first, last in row_ranges(rows.column("text")):
+            own, starts, counts = rows.slice(first, last - first), [], []
+            for ids in self.encoder.encode([x or "" for x in own.column("text").to_pylist()]):
+                self.sequences.add(ids)
+                self.sequences.add(self.end)
+                starts.append(self.total)
+                counts.append(len(ids) // len(self.end) + 1)
+                self.total += counts[-1]
+            columns = [own.column("doc_id"), pa.array(starts, pa.int64()), pa.array(counts, pa.int64())]
+            self.index.write_batch(pa.record_batch(columns, schema=self.KINDS))
+
+    def close(self) -> pa.RecordBatch:
+        """Ends both files and returns the row that lists them."""
+        self.sequences.close()
+        self.index.close()
+        self.stream.close()
+        return pa.RecordBatch.from_pylist([{"source": self.source, "row": self.row, "file": self.path, "n_tokens": self.total}])
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, int, pa.RecordBatch]]:
+    """The batch cut where a row does not follow the one before it: source, first row and rows."""
+    rows, sources = batch.column("row").to_numpy(), batch.column("source")
+    breaks = (np.diff(rows) != 1) | pc.not_equal(sources[1:], sources[:-1]).to_numpy(zero_copy_only=False)
+    bounds = [0, *(np.flatnonzero(breaks) + 1).tolist(), len(batch)]
+    for first, last in zip(bounds, bounds[1:]):
+        if last > first:
+            yield sources[first].as_py(), int(rows[first]), batch.slice(first, last - first)
+
+
+def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, length: int = 2048, as_stored: bool = False) -> DataFrame:
     """Encodes every text and writes the files; returns one row a file.
 
-    ``order`` says in which order documents are written, by default ascending
-    ``doc_id``, nulls first.  ``tokenizer_file`` is a definition of the
-    tokenizers library, read by the caller's process.  A null text counts as
-    empty and has the end id only; repeated rows are written repeatedly, rows
-    that tie in ``order`` in any order.  An empty table gives no file.
+    Documents are written in ascending ``doc_id`` order, nulls first, or ``as_stored``: in the
+    order of the names and rows of the files that ``docs`` reads, which moves no text between
+    tasks.  ``tokenizer_file`` is a definition of the tokenizers library, read by the caller's
+    process.  A null text counts as empty and has the end id only; repeated rows are written
+    repeatedly.  An empty table gives no file.
 
-    The result has ``part`` (files in this order hold the documents in order),
+    The result has ``source`` and ``row`` (files in this order hold the documents in order),
     ``file`` (of the sequences; ``file`` + ``.docs`` is the index of documents)
     and ``n_tokens``.  Only files listed there count: a repeated task writes new ones.
     """
@@ -157,36 +197,23 @@ def write_tokens(
         definition = docs.sparkSession.sparkContext.broadcast(source.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out, path, total = _encoder(definition.value), None, "", 0
-        end, width = np.array([end_id], dtype=encoder.kind).tobytes(), encoder.kind.itemsize
-        kinds = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
+        out, following = None, None
         for batch in batches:
-            for first, last in row_ranges(batch.column("text")):
-                if out is None:
-                    path = own_name(folder, ".arrow")
-                    out = _SequenceFile(path, encoder.kind, length)
-                    stream = created(path + ".docs")
-                    index = pa.ipc.new_file(stream, kinds)
-                own = batch.slice(first, last - first)
-                starts, counts = [], []
-                for ids in encoder.encode([x or "" for x in own.column("text").to_pylist()]):
-                    out.add(ids)
-                    out.add(end)
-                    starts.append(total)
-                    counts.append(len(ids) // width + 1)
-                    total += counts[-1]
-                index.write_batch(pa.record_batch([own.column("doc_id"), pa.array(starts, pa.int64()), pa.array(counts, pa.int64())], schema=kinds))
+            for source, row, rows in _runs(batch):
+                if out is None or (source, row) != following:
+                    if out is not None:
+                        yield out.close()
+                    out = _Output(folder, _encoder(definition.value), end_id, length, source, row)
+                out.add(rows)
+                following = source, row + len(rows)
         if out is not None:
-            out.close()
-            index.close()
-            stream.close()
-            yield pa.record_batch({"part": pa.array([TaskContext.get().partitionId()]), "file": [path], "n_tokens": pa.array([total])})
+            yield out.close()
 
-    keys = order or [F.col("doc_id")]
-    keyed = docs.select(F.col("doc_id").cast("long"), "text", *(k.alias(f"key{i}") for i, k in enumerate(keys)))
-    names = [f"key{i}" for i in range(len(keys))]
-    ordered = keyed.repartitionByRange(*names).sortWithinPartitions(*names).select("doc_id", "text")
-    return written(ordered.mapInArrow(write, "part long, file string, n_tokens long"), "token-files")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *((F.col("_metadata.file_name").alias("source"), F.col("_metadata.row_index").alias("row")) if as_stored else ()))
+    if not as_stored:
+        rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        rows = rows.select("doc_id", "text", F.lit("").alias("source"), F.monotonically_increasing_id().alias("row"))
+    return written(rows.mapInArrow(write, "source string, row long, file string, n_tokens long"), "token-files")
 
 
 def read_tokens(files: DataFrame) -> DataFrame:
@@ -203,9 +230,9 @@ def read_tokens(files: DataFrame) -> DataFrame:
                 with opened(row["file"]) as data, opened(row["file"] + ".docs") as index:
                     yield from _documents(pa.ipc.open_file(data), pa.ipc.open_file(index), row["offset"])
 
-    before = F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_tokens")
-    listed = files.select("part", "file", before.alias("offset")).repartition("file")
-    return listed.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    before = F.sum("n_tokens").over(Window.orderBy("source", "row").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_tokens")
+    listed = written(files.select("file", before.alias("offset")), "token-offsets")
+    return one_a_task(listed).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def _documents(data: pa.RecordBatchFileReader, index: pa.RecordBatchFileReader, offset: int) -> Iterator[pa.RecordBatch]:

@@ -21,17 +21,31 @@ from ticketlens.llm.words import row_ranges, word_hashes
 
 #: Groups that replace one another, in lower case.
 IDENTITY_TERMS = [
-    ["women", "men", "girls", "boys"],
+    ["women", "men"],
+    ["woman", "man"],
+    ["girls", "boys"],
+    ["girl", "boy"],
     ["christians", "muslims", "jews", "hindus", "buddhists", "atheists"],
+    ["christian", "muslim", "jewish", "hindu", "buddhist", "atheist"],
     ["black", "white", "asian", "latino"],
     ["gay", "straight", "lesbian", "bisexual", "transgender"],
     ["immigrants", "refugees", "foreigners", "natives"],
+    ["immigrant", "refugee", "foreigner", "native"],
     ["mujeres", "hombres"],
+    ["mujer", "hombre"],
     ["cristianos", "musulmanes", "judíos"],
+    ["cristiano", "musulmán", "judío"],
+    ["inmigrantes", "refugiados", "extranjeros"],
     ["femmes", "hommes"],
+    ["femme", "homme"],
     ["chrétiens", "musulmans", "juifs"],
+    ["chrétien", "musulman", "juif"],
+    ["immigrés", "réfugiés", "étrangers"],
     ["frauen", "männer"],
+    ["frau", "mann"],
     ["christen", "muslime", "juden"],
+    ["christlich", "muslimisch", "jüdisch"],
+    ["einwanderer", "flüchtlinge", "ausländer"],
 ]
 _OTHER = {term: group[(k + 1) % len(group)] for group in IDENTITY_TERMS for k, term in enumerate(group)}
 _TERMS = re.compile(r"\b(" + "|".join(_OTHER) + r")\b", re.I)

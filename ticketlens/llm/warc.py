@@ -8,16 +8,19 @@ written as a revisit record, which names the record that has it.
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.files import created, opened, own_name
+from ticketlens.llm.files import created, one_a_task, opened, own_name
 from ticketlens.llm.tables import written
 
 PIECE = 1 << 16
@@ -107,36 +110,63 @@ def _head(pieces: Iterator[bytes], held: bytes) -> tuple[dict[str, str], bytes]:
     return {name.strip().lower(): value.strip() for name, _, value in lines}, rest
 
 
+class _Block:
+    """The ``length`` bytes of a record's block, in pieces; what follows them stays in ``rest``."""
+
+    def __init__(self, held: bytes, pieces: Iterator[bytes], length: int):
+        self.rest, self.pieces, self.left = held, pieces, length
+
+    def __iter__(self) -> Iterator[bytes]:
+        while self.left:
+            own, self.rest = self.rest[: self.left], self.rest[self.left :]
+            self.left -= len(own)
+            yield own
+            if self.left:
+                self.rest = next(self.pieces, None)
+                if self.rest is None:
+                    raise ValueError("a record is shorter than its length says")
+
+
+def _matches(stated: str, sha256: str, sha1: bytes) -> bool:
+    """Whether a payload has the stated digest; kinds other than these two are not checked."""
+    kind, _, value = stated.partition(":")
+    if kind.lower() == "sha256":
+        return value.lower() == sha256
+    return kind.lower() != "sha1" or value.upper() in (base64.b32encode(sha1).decode(), sha1.hex().upper())
+
+
 def read_record(pieces: Iterator[bytes]) -> dict:
-    """One record's fields; the payload is hashed as it comes and not kept."""
+    """One record's fields; the payload is hashed as it comes and not kept.
+
+    The record's own Content-Length says where it ends.  An HTTP header inside it is not
+    part of the payload, and need not state a length.
+    """
     fields, held = _head(pieces, b"")
-    http, body = _head(pieces, held)
-    # The block is the inner header and the payload; its extent is what the outer header says.
-    inner = int(http["content-length"])
-    stored = inner if fields["warc-type"] == "response" else 0
-    digest, left = hashlib.sha256(), stored
-    while True:
-        digest.update(body[:left])
-        body, left = body[left:], left - min(left, len(body))
-        if not left:
-            break
-        body = next(pieces, None)
-        if body is None:
-            raise ValueError("a payload is shorter than its length says")
-    if body + b"".join(pieces) != b"\r\n\r\n":
+    block = _Block(held, pieces, int(fields["content-length"]))
+    body, inner = iter(block), {}
+    sha256, sha1, stored = hashlib.sha256(), hashlib.sha1(), 0
+    if fields.get("content-type", "").startswith("application/http") and block.left:
+        inner, first = _head(body, b"")
+        body = chain([first], body)
+    for piece in body:
+        sha256.update(piece)
+        sha1.update(piece)
+        stored += len(piece)
+    if block.rest + b"".join(pieces) != b"\r\n\r\n":
         raise ValueError("a record does not end where its length says")
-    stated = fields["warc-payload-digest"].removeprefix("sha256:")
-    if stored and digest.hexdigest() != stated:
+    revisit, stated = fields["warc-type"] == "revisit", fields.get("warc-payload-digest", "")
+    if not revisit and not _matches(stated, sha256.hexdigest(), sha1.digest()):
         raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
 
     def number(name: str) -> int | None:
-        value = fields.get(name, "").removeprefix("<urn:page:").removesuffix(">")
-        return int(value) if value else None
+        found = re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))
+        return int(found[1]) if found else None
 
+    told = inner.get("content-length", "")
     return {
         "page_id": number("warc-record-id"),
-        "payload_bytes": inner,
-        "payload_digest": stated,
+        "payload_bytes": stored if not revisit else int(told) if told.isdigit() else None,
+        "payload_digest": sha256.hexdigest() if not revisit else stated.partition(":")[2] or None,
         "record_type": fields["warc-type"],
         "refers_to": number("warc-refers-to"),
         "url": fields.get("warc-target-uri"),
@@ -146,7 +176,9 @@ def read_record(pieces: Iterator[bytes]) -> dict:
 def read_warc(files: DataFrame) -> DataFrame:
     """One row a record of the archives listed in ``file``; a damaged archive is an error.
 
-    ``payload_bytes`` and ``payload_digest`` are those of the full payload, for revisits too.
+    ``payload_bytes`` and ``payload_digest`` (SHA-256) are those of the full payload, for
+    revisits, too, as far as their records state them.  ``page_id`` and ``refers_to`` are null
+    for records that ``write_warc`` did not name.
     """
     kinds = pa.schema(
         [
@@ -172,4 +204,4 @@ def read_warc(files: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(found, kinds)
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
-    return files.select("file").repartition("file").mapInArrow(read, schema)
+    return one_a_task(files.select("file")).mapInArrow(read, schema)
