@@ -8,7 +8,6 @@ last return the columns of ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketlens.llm import hosts, jaccard, leaks, mixing, tokens
 from ticketlens.llm.jobs import default_tokenizer
@@ -36,9 +35,8 @@ def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Writes token files in the order of the rows in the files of ``docs``."""
-    order = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    return tokens.encoded(docs, default_tokenizer(), order=order)
+    """Writes a token file for each file of ``docs``, rows in their order."""
+    return tokens.encoded(docs, default_tokenizer(), as_stored=True)
 
 
 STAGES = [
