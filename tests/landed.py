@@ -13,6 +13,7 @@ TABLES = [
     "product_sales",
     "kpi_history",
     "sentiment_examples",
+    "status_changes",
 ]
 
 

@@ -192,10 +192,21 @@ def test_masking_matches_python_on_random_id_like_text(spark):
         assert g == text_model.redact(t), repr(t)
 
 
-def test_masking_twice_can_reveal_an_email(spark):
-    # Made-up address for the test.  No word boundary follows 'com' on the first
-    # pass, so only the digits are masked; the inserted token then ends the
-    # address and a second pass masks it too.
-    once = _apply(spark, redact_pii, ["ana@x.com12345678"])
-    assert once == [text_model.redact("ana@x.com12345678")] == ["ana@x.com[PHONE]"]
-    assert _apply(spark, redact_pii, once) == ["[EMAIL][PHONE]"]
+def test_masking_leaves_nothing_to_mask(spark):
+    import random
+    import re
+
+    rng = random.Random(9)
+    # Made-up fragments for the test, chosen so that one mask can lay bare another match.
+    pieces = ["12345678901", "12.345.678/0001-95", "123.456.789-01", "1234-5678", "ana@x.com", "a@x.co|", "é", "_", "a", "-", "/", " ", "1", "@x.com"]
+    texts = ["ana@x.com12345678", *("".join(rng.choice(pieces) for _ in range(rng.randint(2, 7))) for _ in range(3000))]
+    once = _apply(spark, redact_pii, texts)
+    assert once[0] == "[EMAIL][PHONE]" and once == [text_model.redact(t) for t in texts]
+    assert not any(re.search(pattern, t) for t in once for pattern, _ in text_model.RULES)
+    assert _apply(spark, redact_pii, once) == once
+
+
+def test_digits_before_a_line_break_are_no_number(spark):
+    from ticketlens.functions.ratings_text import nps_category
+
+    assert _apply(spark, nps_category, ["5", "5\n", "0", "good\n"]) == ["promoter", None, "detractor", "promoter"]

@@ -19,8 +19,11 @@ RULES = [
 def redact(text):
     if text is None:
         return ""
-    for pattern, token in RULES:
-        text = re.sub(pattern, token, text)
+    before = None
+    while before != text:
+        before = text
+        for pattern, token in RULES:
+            text = re.sub(pattern, token, text)
     return text
 
 

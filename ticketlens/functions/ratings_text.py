@@ -17,7 +17,7 @@ def _has(text: Column, *words: str) -> Column:
     return cond
 
 
-_ALL_DIGITS = r"^[0-9]+$"
+_ALL_DIGITS = r"^[0-9]+\z"  # '$' would also match before a last line break
 
 
 def rating_score(rating: Column | str, numeric: bool = False, compat: bool = False) -> Column:

@@ -66,8 +66,14 @@ def _mask_chain(text: Column, rules) -> Column:
     return out
 
 
+# What a masked phone can lay bare, since it ends the word it was part of: 'ana@x.com12345678' holds
+# an address only once its digits are gone.  These masks have boundaries of their own and the phone mask
+# has none, so nothing new appears after them; cards always fall to the phone mask before.
+_LAID_BARE = [r for r in PII_RULES if r[0] in ("email", "cnpj", "cpf")]
+
+
 def redact_pii(text: Column | str, compat: bool = False) -> Column:
-    """Mask e-mails, cards, CNPJ, CPF and phones; null gives ''.
+    """Mask e-mails, cards, CNPJ, CPF and phones until none is left; null gives ''.
 
     ``compat=True`` applies the legacy masks and order instead, under
     which bare tax ids read as phones and cards as two phones.
@@ -84,7 +90,7 @@ def redact_pii(text: Column | str, compat: bool = False) -> Column:
     has_digits = raw.rlike("[0-9]{3}")
     has_at = raw.contains("@")
     return (
-        F.when(has_digits, _mask_chain(raw, rules))
+        F.when(has_digits, _mask_chain(_mask_chain(raw, rules), _LAID_BARE))
         .when(has_at, _mask_chain(raw, email_rules))
         .otherwise(raw)
     )

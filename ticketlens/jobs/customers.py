@@ -1,19 +1,32 @@
-"""Customer jobs that need no sentiment: the churn label."""
+"""Customer jobs: the churn label, and scores of all customers from the sentiment of their tickets."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlens.functions.timestamps import iso_sql
 from ticketlens.jobs.common import load_current_tickets
-from ticketlens.operators import features
+from ticketlens.jobs.sentiment import sentiment_model
+from ticketlens.operators import features, sentiment
 from ticketlens.operators.current import CURRENT_TICKETS_CTE
+from ticketlens.operators.etl import process_tickets
+from ticketlens.plans.customers import score_customers
+from ticketlens.session import model_dir, new_run_dir
 
 
 def churn_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.churn_label(load_current_tickets(spark, data_dir))
 
 
+def customer_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn and satisfaction of every customer; tickets are scored by the trained sentiment model."""
+    tickets = process_tickets(load_current_tickets(spark, data_dir)).withColumn("text", F.col("cleaned_text"))
+    scored = sentiment.score(sentiment_model(spark, data_dir), tickets)
+    kept = ["id", "requester_id", "status", "priority", "created_at", "updated_at", "sentiment_label", "sentiment_score"]
+    return score_customers(spark, scored.select(*kept), new_run_dir(spark, "customers"), model_dir(spark, data_dir, "customers"))
+
+
 CHURN_LABEL_SQL = f"""WITH {CURRENT_TICKETS_CTE},
 last AS (SELECT requester_id, max({iso_sql('updated_at')}) AS last FROM current_tickets
          WHERE requester_id IS NOT NULL GROUP BY requester_id)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketlens.jobs.common import load_current_tickets, load_merged_tickets
 from ticketlens.operators import enrich, reports, selection
 from ticketlens.operators.current import latest_details
+from ticketlens.operators.resolution import resolution_times
 from ticketlens.sources import readers
 
 TICKET_ROW_COLUMNS = [
@@ -80,3 +81,8 @@ def due_date_breaches_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_profiles(load_merged_tickets(spark, data_dir), readers.scan_contacts(spark, data_dir))
+
+
+def resolution_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When every ticket was solved, how long it was worked on and waited, and how often it was reopened."""
+    return resolution_times(readers.scan_status_changes(spark, data_dir))

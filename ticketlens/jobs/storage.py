@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from ticketlens.jobs.common import load_current_tickets
 from ticketlens.operators import enrich, etl, kpis
 from ticketlens.operators.current import TICKET_TIE_BREAK, current_tickets
+from ticketlens.operators.export import redacted_texts
 from ticketlens.plans import collection, offline
 from ticketlens.plans.etl import etl_run, read_curated_tickets
 from ticketlens.session import model_dir, new_run_dir
 from ticketlens.sources import readers, schemas
+from ticketlens.streaming.sync import read_synced, sync_available
 from ticketlens.sources.writers import (
     append_metrics,
     append_new_rows,
@@ -113,6 +115,21 @@ def offline_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sync_tickets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed ticket versions taken in as a stream, the newest of each ticket winning."""
+    run = new_run_dir(spark, "sync")
+    table = os.path.join(run, "tickets")
+    landed = os.path.join(data_dir, "tickets.*")  # a stream takes a single file only by a pattern
+    sync_available(spark, landed, table, os.path.join(run, "progress"), parts=8)
+    return read_synced(spark, table)
+
+
+def redacted_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All help-desk texts with personal data masked, written to a new place."""
+    texts = redacted_texts(readers.scan_tickets(spark, data_dir), readers.scan_ticket_details(spark, data_dir), readers.scan_ratings(spark, data_dir))
+    return read_curated(spark, write_table(texts, new_run_dir(spark, "redacted-texts")))
+
+
 def resume_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_run_dir(spark, "enriched-tickets")
     current = load_current_tickets(spark, data_dir)

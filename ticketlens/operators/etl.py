@@ -37,12 +37,13 @@ def _is_text(df: DataFrame, name: str) -> bool:
     return df.schema[name].dataType.typeName() == "string"
 
 
-def process_tickets(current: DataFrame, text_column: str | None = None) -> DataFrame:
+def process_tickets(current: DataFrame, text_column: str | None = None, carried: list[str] | None = None) -> DataFrame:
     """Curated tickets: cleaned text, parsed dates, flat tags and fields, status name.
 
     The text cleaned is ``text_column`` when given, else ``description``, else
     ``subject``; without any of them it is empty.  ``subject``, ``description``
-    and ``type`` are kept as landed (only ``cleaned_text`` is redacted).
+    and ``type`` are kept as landed (only ``cleaned_text`` is redacted).  Columns
+    named in ``carried`` follow unchanged.
     """
     cols = current.columns
     source = text_column or next((c for c in ("description", "subject") if c in cols), None)
@@ -60,7 +61,7 @@ def process_tickets(current: DataFrame, text_column: str | None = None) -> DataF
     if "custom_fields" in cols:
         exprs["custom_fields"] = custom_fields_json("custom_fields", _is_text(current, "custom_fields"))
     out = current.withColumns(exprs)
-    return out.select(*[c for c in CURATED_TICKET_COLUMNS if c in out.columns])
+    return out.select(*[c for c in CURATED_TICKET_COLUMNS if c in out.columns], *(carried or []))
 
 
 def process_contacts(contacts: DataFrame) -> DataFrame:
@@ -75,6 +76,6 @@ def process_contacts(contacts: DataFrame) -> DataFrame:
 
 
 def process_agents(agents: DataFrame) -> DataFrame:
-    """Agents with parsed dates; every other column kept."""
+    """Agents with parsed dates; every other column kept and copies of a row collapsed."""
     exprs = {c: parse_iso(c) for c in ("created_at", "updated_at") if c in agents.columns}
-    return agents.withColumns(exprs)
+    return agents.dropDuplicates(["id"]).withColumns(exprs)

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.operators.current import current_tickets
 from ticketlens.operators.etl import process_agents, process_contacts, process_tickets
 from ticketlens.operators.ratings import merge_ratings
+from ticketlens.sources.readers import read_json_records
 from ticketlens.sources.writers import read_curated, write_table
 
 CURATED = ("tickets", "contacts", "agents")
@@ -37,5 +38,17 @@ def etl_run(out_dir: str, tickets: DataFrame | None = None, ratings: DataFrame |
     return written
 
 
+def etl_from_files(spark: SparkSession, out_dir: str, tickets_path: str, ratings_path: str | None = None) -> DataFrame:
+    """The curated tickets built from JSON files of (enriched) tickets and, if there are any, survey answers.
+
+    Enriched tickets carry their fuller description in place of the listed one; their
+    conversations and requester contacts are not kept.  A record that cannot be read fails the run.
+    """
+    tickets = read_json_records(spark, tickets_path, "tickets")
+    ratings = read_json_records(spark, ratings_path, "ratings") if ratings_path else None
+    etl_run(out_dir, tickets, ratings)
+    return read_curated_tickets(spark, out_dir)
+
+
 def read_curated_tickets(spark, out_dir: str) -> DataFrame:
     return read_curated(spark, curated_path(out_dir, "tickets"))

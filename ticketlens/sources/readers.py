@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.sources import schemas
+from ticketlens.sources.writers import ISO_TIMESTAMP
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,6 +36,16 @@ def read_json_pages(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
 
 
+def read_json_records(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read landed JSON files, one record a line, of which every one must be readable.
+
+    Columns unknown to the schema are ignored and left-out ones are null.  A broken record,
+    or a value of the wrong type, fails the query that reads it.
+    """
+    reader = spark.read.schema(schemas.BY_NAME[name]).option("mode", "FAILFAST")
+    return reader.option("timestampFormat", ISO_TIMESTAMP).json(path)
+
+
 def scan_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed ticket row, copies and versions included."""
     return read_table(spark, data_dir, "tickets")
@@ -68,5 +79,10 @@ def scan_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "kpi_history")
 
 
+def scan_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed change of a ticket's status, copies included."""
+    return read_table(spark, data_dir, "status_changes")
+
+
 def scan_sentiment_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sentiment_examples")

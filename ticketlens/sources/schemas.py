@@ -125,6 +125,16 @@ SENTIMENT_EXAMPLES = T.StructType(
     ]
 )
 
+STATUS_CHANGES = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("ticket_id", T.LongType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("agent_id", T.LongType()),
+        T.StructField("changed_at", T.StringType()),
+    ]
+)
+
 BY_NAME = {
     "tickets": TICKETS,
     "ticket_details": TICKET_DETAILS,
@@ -134,4 +144,5 @@ BY_NAME = {
     "product_sales": PRODUCT_SALES,
     "kpi_history": KPI_HISTORY,
     "sentiment_examples": SENTIMENT_EXAMPLES,
+    "status_changes": STATUS_CHANGES,
 }

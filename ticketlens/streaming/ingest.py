@@ -10,6 +10,8 @@ are fetched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.sources import schemas
@@ -30,12 +32,19 @@ def ingest_available(spark: SparkSession, landing_dir: str, table_path: str, che
     A backlog of any size is worked off, unless the caller sets ``timeout_sec``.
     """
 
+    stream = ticket_stream(spark, landing_dir, max_files_per_trigger)
+    run_available(stream, lambda batch, _: append_new_rows(batch, table_path), checkpoint_dir, timeout_sec)
+
+
+def run_available(stream: DataFrame, take: Callable[[DataFrame, int], object], checkpoint_dir: str,
+                  timeout_sec: int | None = None) -> None:
+    """Hands everything that has landed to ``take``, batch by batch, with progress kept in ``checkpoint_dir``."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(batch, table_path)
+        take(batch, batch_id)
 
     query = (
-        ticket_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(write)
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
