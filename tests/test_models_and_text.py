@@ -228,14 +228,15 @@ def test_saved_models_are_reused_and_broken_ones_replaced(spark, tmp_path):
     assert run(models.load(str(tmp_path / "broken"))) == 2
 
 
-def test_models_are_kept_by_the_data_they_learnt_from(spark, tmp_path):
+def test_models_are_kept_by_the_data_they_learnt_from(spark):
     from ticketlens.session import model_dir
 
-    (tmp_path / "a.txt").write_text("one")
-    first = model_dir(spark, str(tmp_path), "m")
-    assert model_dir(spark, f"file://{tmp_path}", "m") == model_dir(spark, f"file://{tmp_path}", "m")
-    (tmp_path / "b.txt").write_text("two")
-    assert model_dir(spark, str(tmp_path), "m") != first
+    def place(*rows):
+        return model_dir(spark, "m", spark.createDataFrame(rows, "id long, text string, fields map<string,string>"))
+
+    rows = [(1, "one", {"a": "x", "b": "y"}), (2, None, None), (2, None, None)]
+    assert place(*rows) == place(*reversed(rows)) == place((1, "one", {"b": "y", "a": "x"}), *rows[1:])
+    assert len({place(*rows), place(*rows[:2]), place((1, "two", {"a": "x", "b": "y"}), *rows[1:]), place((1, "one", {"a": "x", "b": "z"}), *rows[1:])}) == 4
 
 
 def test_labels_come_from_scores_and_text_is_cleaned_once(spark):

@@ -13,6 +13,7 @@ from ticketlens.operators.current import CURRENT_TICKETS_CTE
 from ticketlens.operators.etl import process_tickets
 from ticketlens.plans.customers import score_customers
 from ticketlens.session import model_dir, new_run_dir
+from ticketlens.sources import readers
 
 
 def churn_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,9 @@ def customer_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tickets = process_tickets(load_current_tickets(spark, data_dir)).withColumn("text", F.col("cleaned_text"))
     scored = sentiment.score(sentiment_model(spark, data_dir), tickets)
     kept = ["id", "requester_id", "status", "priority", "created_at", "updated_at", "sentiment_label", "sentiment_score"]
-    return score_customers(spark, scored.select(*kept), new_run_dir(spark, "customers"), model_dir(spark, data_dir, "customers"))
+    texts = readers.scan_tickets(spark, data_dir).select("id", "description", *kept[1:6], "fetched_at")
+    models = model_dir(spark, "customers", texts, readers.scan_sentiment_examples(spark, data_dir))
+    return score_customers(spark, scored.select(*kept), new_run_dir(spark, "customers"), models)
 
 
 CHURN_LABEL_SQL = f"""WITH {CURRENT_TICKETS_CTE},

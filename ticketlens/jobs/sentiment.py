@@ -47,9 +47,13 @@ def class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_weights(split.filter(F.col("split") == "train"), "label")
 
 
+def sentiment_model_dir(spark: SparkSession, data_dir: str) -> str:
+    return model_dir(spark, SENTIMENT_MODEL, readers.scan_sentiment_examples(spark, data_dir))
+
+
 def sentiment_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The sentiment model of ``data_dir``'s examples: loaded when saved, else trained and saved."""
-    path = model_dir(spark, data_dir, SENTIMENT_MODEL)
+    path = sentiment_model_dir(spark, data_dir)
 
     def train():
         model, _ = sentiment.train_sentiment(readers.scan_sentiment_examples(spark, data_dir))
@@ -61,7 +65,7 @@ def sentiment_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 def sentiment_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out report of a freshly trained model, which is saved for later scoring."""
     model, split = sentiment.train_sentiment(readers.scan_sentiment_examples(spark, data_dir))
-    models.save(model, model_dir(spark, data_dir, SENTIMENT_MODEL))
+    models.save(model, sentiment_model_dir(spark, data_dir))
     test = sentiment.score(model, split.filter(F.col("split") == "test"))
     pairs = test.select(F.col("label").alias("actual"), F.col("sentiment_label").alias("predicted"))
     return evaluation.classification_report(pairs)

@@ -111,7 +111,7 @@ def offline_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
         readers.scan_contacts(spark, data_dir),
         readers.scan_agents(spark, data_dir),
         readers.scan_kpi_history(spark, data_dir),
-        model_root=model_dir(spark, data_dir, "offline-run"),
+        model_root=model_dir(spark, "offline-run", readers.scan_tickets(spark, data_dir), readers.scan_ratings(spark, data_dir)),
     )
 
 

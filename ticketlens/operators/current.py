@@ -11,7 +11,7 @@ hot even when a few ids recur many times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.timestamps import iso_sql, parse_iso
@@ -52,15 +52,14 @@ def current_tickets(tickets: DataFrame) -> DataFrame:
     return out.drop("_updated_ts")
 
 
+def detail_order() -> list[Column]:
+    """The order of a ticket's detail rows, the one that counts first."""
+    return [F.col("fetched_at").desc_nulls_last(), F.col("requester.email").asc_nulls_last(), F.size("conversations").desc()]
+
+
 def latest_details(details: DataFrame) -> DataFrame:
     """One detail row per ticket id: the latest fetched."""
-    return latest_per_key(
-        details,
-        "id",
-        F.col("fetched_at").desc_nulls_last(),
-        F.col("requester.email").asc_nulls_last(),
-        F.size("conversations").desc(),
-    )
+    return latest_per_key(details, "id", *detail_order())
 
 
 def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:

@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlens.functions.timestamps import utc_literal
-from ticketlens.operators.current import latest_details
+from ticketlens.operators.current import detail_order, latest_details
 from ticketlens.operators.reports import is_enriched
 from ticketlens.sources.schemas import CONVERSATION
 
 DEFAULT_CUTOFF = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
 
+DETAIL_FIELDS = ["description", "description_text", "requester", "conversations"]
 REQUESTER_FIELDS = ["email", "name", "mobile", "phone"]
 ENRICHMENT_COLUMNS = [
     "description_text",
@@ -53,25 +54,23 @@ def enrich_tickets(current: DataFrame, details: DataFrame, includes=("conversati
     Each ticket takes its latest detail row.  Without one it keeps its own
     columns and the added ones are null; detail rows of unknown ids are dropped.
     """
-    latest = latest_details(details).select(
-        F.col("id").alias("_detail_id"),
-        F.col("description").alias("_detail_description"),
-        F.col("description_text").alias("_detail_text"),
-        F.col("requester").alias("_requester"),
-        F.col("conversations").alias("_conversations"),
-    )
-    base = current.drop(*[c for c in ENRICHMENT_COLUMNS if c in current.columns])
-    joined = base.join(latest, base["id"] == latest["_detail_id"], "left")
+    latest = latest_details(details).select(F.col("id").alias("_detail_id"), F.struct(*DETAIL_FIELDS).alias("_detail"))
+    return _with_detail(current.join(latest, current["id"] == latest["_detail_id"], "left"), current.columns, includes)
+
+
+def _with_detail(joined: DataFrame, columns: list[str], includes=("conversations", "requester")) -> DataFrame:
+    """The ticket ``columns`` of ``joined`` and what its ``_detail`` adds to them."""
+    detail = F.col("_detail")
     exprs = {
-        "description": F.coalesce(F.col("_detail_description"), F.col("description")),
-        "description_text": F.col("_detail_text"),
+        "description": F.coalesce(detail["description"], F.col("description")),
+        "description_text": detail["description_text"],
     }
     for f in REQUESTER_FIELDS:
-        field = F.col("_requester").getField(f)
-        exprs[f"requester_{f}"] = field if "requester" in includes else F.lit(None).cast("string")
-    conv = F.col("_conversations")
+        exprs[f"requester_{f}"] = detail["requester"][f] if "requester" in includes else F.lit(None).cast("string")
+    conv = detail["conversations"]
     exprs["conversations"] = conv if "conversations" in includes else F.lit(None).cast(T.ArrayType(CONVERSATION))
-    return joined.withColumns(exprs).drop("_detail_id", "_detail_description", "_detail_text", "_requester", "_conversations")
+    kept = [c for c in columns if c not in ENRICHMENT_COLUMNS]
+    return joined.select(*kept, "_detail").withColumns(exprs).drop("_detail")
 
 
 def enriched_flag(df: DataFrame) -> Column:
@@ -89,14 +88,27 @@ def enrich_incremental(current: DataFrame, details: DataFrame, cutoff=DEFAULT_CU
 
     Tickets finished in the first run keep exactly what it gave them.
     """
-    first = enrich_tickets(current, details.filter(F.col("fetched_at") < _ts(cutoff)))
-    finished = first.filter(enriched_flag(first))
-    pending_ids = first.filter(~enriched_flag(first)).select("id")
-    second = enrich_tickets(current.join(pending_ids, "id", "left_semi"), details)
-    out = finished.unionByName(second.select(*finished.columns))
+    both = _two_versions(details, cutoff)
+    done = is_enriched(F.col("_early.conversations"), F.col("_early.requester.email"))
+    joined = current.join(both, current["id"] == both["_detail_id"], "left")
+    out = _with_detail(joined.withColumn("_detail", F.when(done, F.col("_early")).otherwise(F.col("_latest"))), current.columns)
     return out.withColumn("enriched", enriched_flag(out))
 
 
+def _two_versions(details: DataFrame, cutoff) -> DataFrame:
+    """Each ticket's latest detail row and its latest one before ``cutoff``, from one pass over the details."""
+    own = Window.partitionBy("id")
+    early = F.col("fetched_at") < _ts(cutoff)
+    ranked = details.withColumn("_place", F.row_number().over(own.orderBy(*detail_order())))
+    # The order is by falling time, so the first row before the cutoff is the latest of those.
+    ranked = ranked.withColumn("_early_place", F.min(F.when(early, F.col("_place"))).over(own))
+    picked, detail = ranked.where("_place = 1 or _place = _early_place"), F.struct(*DETAIL_FIELDS)
+    return picked.groupBy(F.col("id").alias("_detail_id")).agg(
+        F.first(F.when(F.col("_place") == 1, detail), ignorenulls=True).alias("_latest"),
+        F.first(F.when(F.col("_place") == F.col("_early_place"), detail), ignorenulls=True).alias("_early"),
+    )
+
+
 def resume_merge(partial: DataFrame, basic: DataFrame) -> DataFrame:
     """A partial enriched result plus the basic tickets whose id it lacks.
 

@@ -10,7 +10,9 @@ their feature names, model type and scaler in the pipeline itself.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.operators import evaluation
 from ticketlens.operators.split import assign_folds, class_weights, train_test_split
+from ticketlens.session import stored
 from ticketlens.sources.writers import create_empty, path_exists, version_path, versions
 
 MODEL_TYPES = ("random_forest", "boosted")
@@ -82,8 +85,9 @@ def model_type_of(model: PipelineModel) -> str:
 
 
 def fit_classifier(train: DataFrame, features: list[str], label: str, model_type: str = "random_forest") -> PipelineModel:
-    """Class-balanced tree classifier on ``features``."""
+    """Class-balanced tree classifier on ``features``; the rows are stored first, as training passes over them often."""
     estimator = _classifier(model_type)
+    train = stored(train, "training-rows")
     weights = class_weights(train, label).select(label, "weight")
     rows = train.join(F.broadcast(weights), label).withColumn("label", F.col(label).cast("double"))
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
@@ -91,8 +95,9 @@ def fit_classifier(train: DataFrame, features: list[str], label: str, model_type
 
 
 def fit_regressor(train: DataFrame, features: list[str], label: str, model_type: str = "random_forest") -> PipelineModel:
-    """Tree regressor on z-scored ``features`` (scaler fitted on these rows)."""
+    """Tree regressor on z-scored ``features`` (scaler fitted on these rows, which are stored first)."""
     estimator = _regressor(model_type)
+    train = stored(train, "training-rows")
     scaler = scaler_stage(train, features)
     assembler = VectorAssembler(inputCols=[f"scaled_{c}" for c in features], outputCol="features", handleInvalid="keep")
     rows = train.withColumn("label", F.col(label).cast("double"))
@@ -139,16 +144,12 @@ def train_churn(rows: DataFrame, features: list[str], label: str = "churn", mode
     present = rows.select(label).distinct().count()
     if present < 2:
         raise ValueError("churn training needs customers of both classes")
-    train, test = split_churn_rows(rows, label)
-    train = train.persist()
-    try:
-        model = fit_classifier(train, features, label, model_type)
-        scored = positive_probability(model, test)
-        acc = scored.agg(F.avg((F.col("prediction") == F.col(label).cast("double")).cast("double"))).first()[0]
-        auc = evaluation.auc_value(scored, "probability_1", label)
-        fold_scores = cross_validate(train, features, label, "classification", model_type, folds)
-    finally:
-        train.unpersist()
+    train, test = split_churn_rows(stored(rows, "churn-rows"), label)
+    model = fit_classifier(train, features, label, model_type)
+    scored = positive_probability(model, test)
+    acc = scored.agg(F.avg((F.col("prediction") == F.col(label).cast("double")).cast("double"))).first()[0]
+    auc = evaluation.auc_value(scored, "probability_1", label)
+    fold_scores = cross_validate(train, features, label, "classification", model_type, folds)
     return model, [("accuracy", acc), ("auc", auc)], fold_scores
 
 
@@ -156,14 +157,10 @@ def train_satisfaction(rows: DataFrame, features: list[str], label: str = "satis
                        model_type: str = "random_forest", folds: int = 5):
     """Unstratified 80/20 split, scaled features, fit; hold-out mse, mae, r2 and r2 over folds."""
     _check_type(model_type)
-    train, test = split_satisfaction_rows(rows)
-    train = train.persist()
-    try:
-        model = fit_regressor(train, features, label, model_type)
-        metrics = evaluation.regression_metrics(predict_regression(model, test), label, "prediction").first()
-        fold_scores = cross_validate(train, features, label, "regression", model_type, folds)
-    finally:
-        train.unpersist()
+    train, test = split_satisfaction_rows(stored(rows, "satisfaction-rows"))
+    model = fit_regressor(train, features, label, model_type)
+    metrics = evaluation.regression_metrics(predict_regression(model, test), label, "prediction").first()
+    fold_scores = cross_validate(train, features, label, "regression", model_type, folds)
     return model, [("mse", metrics["mse"]), ("mae", metrics["mae"]), ("r2", metrics["r2"])], fold_scores
 
 
@@ -171,31 +168,22 @@ def cross_validate(train: DataFrame, features: list[str], label: str, task: str,
                    folds: int = 5) -> list[tuple[int, float]]:
     """Score of each fold (AUC for classification, R² for regression) from a model fitted on the others.
 
-    Folds follow the MD5 order of requester ids, within each class for classification.
+    Folds follow the MD5 order of requester ids, within each class for classification.  They are
+    fitted side by side, all from one stored table.
     """
-    assigned = assign_folds(train, "requester_id", label if task == "classification" else None, folds=folds).persist()
-    scores = []
-    try:
-        scores = _fold_scores(assigned, features, label, task, model_type, folds)
-    finally:
-        assigned.unpersist()
-    return scores
-
-
-def _fold_scores(assigned: DataFrame, features: list[str], label: str, task: str, model_type: str,
-                 folds: int) -> list[tuple[int, float]]:
-    scores = []
-    for k in range(1, folds + 1):
+    assigned = stored(assign_folds(train, "requester_id", label if task == "classification" else None, folds=folds), "folds")
+
+    def fold_score(k: int) -> tuple[int, float]:
         fit_rows = assigned.filter(F.col("fold") != k).drop("fold")
         held = assigned.filter(F.col("fold") == k).drop("fold")
         if task == "classification":
             model = fit_classifier(fit_rows, features, label, model_type)
-            scores.append((k, evaluation.auc_value(positive_probability(model, held), "probability_1", label)))
-        else:
-            model = fit_regressor(fit_rows, features, label, model_type)
-            r2 = evaluation.regression_metrics(predict_regression(model, held), label, "prediction").first()["r2"]
-            scores.append((k, r2))
-    return scores
+            return k, evaluation.auc_value(positive_probability(model, held), "probability_1", label)
+        model = fit_regressor(fit_rows, features, label, model_type)
+        return k, evaluation.regression_metrics(predict_regression(model, held), label, "prediction").first()["r2"]
+
+    with ThreadPoolExecutor(folds) as side_by_side:
+        return list(side_by_side.map(inheritable_thread_target(train.sparkSession)(fold_score), range(1, folds + 1)))
 
 
 def report_mean(scores: DataFrame, column: str, label: str) -> float | None:

@@ -7,7 +7,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructField
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -58,13 +60,33 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the model ``name`` trained on ``data_dir`` is kept, under the shared folder.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written under the shared folder and read back.
 
-    The place depends on the folder's path, size and number of files, so new data leads to a new model.
+    For rows that are passed over many times: it needs no executor memory, and a lost
+    executor costs a reread instead of the whole plan.
     """
-    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
-    held = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
-    key = hashlib.md5(f"{place} {held.getLength()} {held.getFileCount()}".encode()).hexdigest()[:16]
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rows_digest(rows: DataFrame) -> str:
+    """A text that changes with any value of ``rows``, but not with their order."""
+
+    def plain(field: StructField) -> Column:
+        column = F.col(f"`{field.name}`")
+        return F.array_sort(F.map_entries(column)) if isinstance(field.dataType, MapType) else column
+
+    own = F.xxhash64(*(F.struct(plain(f), F.col(f"`{f.name}`").isNull()) for f in rows.schema))
+    return "{} {}".format(*rows.agg(F.sum(own.cast("decimal(38,0)")), F.count(F.lit(1))).first())
+
+
+def model_dir(spark: SparkSession, name: str, *learnt_from: DataFrame) -> str:
+    """Where the model ``name`` learnt from the given rows is kept, under the shared folder.
+
+    The place depends on the values of the rows, so changed data leads to a new model and a
+    moved or rewritten copy of the same data does not.
+    """
+    key = hashlib.md5("\n".join(map(rows_digest, learnt_from)).encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "models", key, name)
