@@ -184,6 +184,35 @@ def test_lime_tabular_recovers_a_linear_scorer(spark):
         assert r["local_prediction"] == pytest.approx(r["prediction"], abs=1e-6)
 
 
+def test_lime_tabular_equals_a_fit_on_the_samples_themselves(spark):
+    import numpy as np
+
+    seen = []
+
+    def bent(model, df):
+        seen.append(df.withColumn("_f", F.col("a") * F.col("b") + F.sin("c")))
+        return seen[-1]
+
+    rows = [(i, 1e4 + i % 7, float((i * 3) % 5), float(i % 2), 4.0) for i in range(1, 21)]
+    names = ["a", "b", "c", "same"]
+    df = spark.createDataFrame(rows, "id bigint, a double, b double, c double, same double")
+    got = {(r["id"], r["feature"]): r for r in explain.lime_tabular(None, df, "id", names, bent, num_samples=50, top=3).collect()}
+    assert len(got) == 60
+    table = np.array([r[1:] for r in rows])
+    mean, sd = table.mean(axis=0), np.where(table.std(axis=0) > 0, table.std(axis=0), 1.0)
+    for key, samples in seen[0].orderBy("_key", "_s").toPandas().groupby("_key"):
+        x = (samples[names].to_numpy() - mean) / sd
+        w = np.exp(-((x - x[0]) ** 2).sum(axis=1) / (0.75**2 * 4)) ** 0.5
+        y = samples["_f"].to_numpy()
+        xc, yc = x - np.average(x, axis=0, weights=w), y - np.average(y, weights=w)
+        beta = np.linalg.solve((xc * w[:, None]).T @ xc + np.eye(4), (xc * w[:, None]).T @ yc)
+        intercept = np.average(y, weights=w) - np.average(x, axis=0, weights=w) @ beta
+        for j in np.argsort(-np.abs(beta))[:3]:
+            r = got[(key, names[j])]
+            assert r["weight"] == pytest.approx(beta[j], rel=1e-9, abs=1e-7)
+            assert (r["intercept"], r["local_prediction"]) == pytest.approx((intercept, intercept + x[0] @ beta), rel=1e-9, abs=1e-7)
+
+
 def _planted_scorer(model, df):
     great = F.when(F.col("text").contains("great"), 1.0).otherwise(0.0)
     return df.withColumns({"p_positive": 0.1 + 0.8 * great, "p_negative": 0.45 - 0.4 * great,

@@ -15,6 +15,7 @@ from ticketlens.sources import readers, schemas
 from ticketlens.sources.writers import (
     append_metrics,
     append_new_rows,
+    id_ranges,
     read_curated,
     read_json_snapshot,
     versions,
@@ -72,6 +73,33 @@ def test_insert_only_append_is_idempotent(spark, small_dir):
     assert read_curated(spark, path).count() == tickets.select("id").distinct().count()
 
 
+def test_a_batch_looks_up_saved_ids_only_near_its_own(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    def batch(ids):
+        return spark.createDataFrame([(i, dt.datetime(2026, 1, 1)) for i in ids], "id bigint, fetched_at timestamp")
+
+    path = os.path.join(_scratch(), "saved")
+    for start in range(0, 5000, 1000):
+        assert append_new_rows(batch(range(start, start + 1000)), path, block=100) == 1000
+    spans = []
+    for name in glob.glob(os.path.join(path, "*.parquet")):
+        found = pq.ParquetFile(name).metadata
+        spans += [found.row_group(g).column(0).statistics for g in range(found.num_row_groups)]
+    late = batch([*range(990, 1010), 4990, 7000, 7000])
+    ranges = id_ranges(late, block=100)
+    assert ranges == [(990, 999), (1000, 1009), (4990, 4990), (7000, 7000)]
+    assert id_ranges(late, block=100, limit=2) == [(990, 1009), (4990, 7000)]
+    assert id_ranges(late, block=100, limit=1) == [(990, 7000)]
+    met = [s for s in spans if any(s.min <= high and low <= s.max for low, high in ranges)]
+    assert 0 < len(met) <= 3 < len(spans)
+    assert append_new_rows(late, path, block=100) == 1
+    assert append_new_rows(batch([]), path) == 0
+    assert read_curated(spark, path).count() == read_curated(spark, path).distinct().count() == 5001
+
+
 def test_metrics_history_ids_follow_and_keep_rows(spark, small_dir):
     from ticketlens.jobs.common import load_merged_tickets
     from ticketlens.operators.kpis import KPI_ORDER, kpi_snapshot

@@ -109,21 +109,44 @@ def earliest_per_id(rows: DataFrame, key: str = "id", order: str = "fetched_at")
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def append_new_rows(batch: DataFrame, table_path: str, key: str = "id", order: str = "fetched_at") -> int:
+#: Width of the id blocks by which a batch tells where its rows may be saved already.
+ID_BLOCK = 100_000
+#: Ranges of ids to look up at most; beyond it, near ranges are joined into wider ones.
+MAX_RANGES = 64
+
+
+def id_ranges(batch: DataFrame, key: str = "id", block: int = ID_BLOCK, limit: int = MAX_RANGES) -> list[tuple[int, int]]:
+    """Ascending ranges, ends included, that hold every ``key`` of ``batch``: at most ``limit`` of them."""
+    blocks = batch.groupBy(F.floor(F.col(key) / block)).agg(F.min(key), F.max(key)).where(F.col(f"min({key})").isNotNull())
+    ends = sorted((low, high) for _, low, high in blocks.collect())
+    gaps = sorted(range(1, len(ends)), key=lambda i: ends[i - 1][1] - ends[i][0])
+    starts = [0, *sorted(gaps[: limit - 1]), len(ends)]
+    return [(ends[a][0], ends[b - 1][1]) for a, b in zip(starts, starts[1:]) if a < b]
+
+
+def append_new_rows(batch: DataFrame, table_path: str, key: str = "id", order: str = "fetched_at",
+                    block: int = ID_BLOCK) -> int:
     """Insert-only append: the earliest batch row of each id not already in the table.
 
     Saved rows are never rewritten.  Appending the same batch again adds
     nothing, so a replayed micro-batch after a failure is harmless.
+
+    Each append lies in files of neighbouring ids.  To find the ids that are saved
+    already, a batch reads only the row groups whose range of ids meets its own, so
+    a batch of new tickets reads next to nothing however large the table has grown.
     """
     spark = batch.sparkSession
     fresh = earliest_per_id(batch, key, order)
-    if path_exists(spark, table_path):
-        saved_ids = spark.read.parquet(table_path).select(key)
-        fresh = fresh.join(saved_ids, key, "left_anti")
+    exists = path_exists(spark, table_path)
+    if exists:
+        near = F.lit(False)
+        for low, high in id_ranges(batch, key, block):
+            near = near | F.col(key).between(low, high)
+        fresh = fresh.join(spark.read.parquet(table_path).select(key).where(near), key, "left_anti")
     fresh = fresh.persist()
     n = fresh.count()
-    if n or not path_exists(spark, table_path):
-        fresh.write.mode("append").parquet(table_path)
+    if n or not exists:
+        fresh.repartitionByRange(key).sortWithinPartitions(key).write.mode("append").parquet(table_path)
     fresh.unpersist()
     return n
 
