@@ -9,7 +9,7 @@ from landed import duck, sf_dir
 from ticketlens.jobs import columns, etl, reports
 from ticketlens.operators import ratings as rating_ops
 from ticketlens.operators import reports as report_ops
-from ticketlens.operators import resolution, selection
+from ticketlens.operators import resolution, selection, surges
 
 CASES = [
     (reports.status_distribution_job, report_ops.STATUS_DISTRIBUTION_SQL),
@@ -21,6 +21,7 @@ CASES = [
     (reports.filter_options_job, report_ops.FILTER_OPTIONS_SQL),
     (reports.agent_workload_job, report_ops.AGENT_WORKLOAD_SQL),
     (reports.backlog_aging_job, report_ops.BACKLOG_AGING_SQL),
+    (reports.ticket_surges_job, surges.TICKET_SURGES_SQL),
     (reports.resolution_times_job, resolution.RESOLUTION_TIMES_SQL),
     (reports.due_date_breaches_job, report_ops.DUE_DATE_BREACHES_SQL),
     (reports.first_response_job, selection.FIRST_RESPONSE_SQL),

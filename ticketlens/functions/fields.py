@@ -1,10 +1,12 @@
-"""Flattening nested ticket fields into text."""
+"""Flattening nested ticket fields into text, and e-mails in one spelling."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticketlens.functions.text import WHITESPACE_CLASS
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -23,3 +25,9 @@ def custom_fields_json(fields: Column | str, is_text: bool = False) -> Column:
     """A custom-field object as JSON text; null values are JSON null; text passes through."""
     f = _col(fields)
     return f if is_text else F.to_json(f)
+
+
+def plain_email(email: Column | str) -> Column:
+    """An e-mail in lower case without outer white space, by which people are told apart; null when blank."""
+    trimmed = F.lower(F.regexp_replace(_col(email), f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", ""))
+    return F.when(trimmed != "", trimmed)

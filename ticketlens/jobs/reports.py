@@ -8,6 +8,7 @@ from ticketlens.jobs.common import load_current_tickets, load_merged_tickets
 from ticketlens.operators import enrich, reports, selection
 from ticketlens.operators.current import latest_details
 from ticketlens.operators.resolution import resolution_times
+from ticketlens.operators.surges import ticket_surges
 from ticketlens.sources import readers
 
 TICKET_ROW_COLUMNS = [
@@ -86,3 +87,7 @@ def customer_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolution_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """When every ticket was solved, how long it was worked on and waited, and how often it was reopened."""
     return resolution_times(readers.scan_status_changes(spark, data_dir))
+
+
+def ticket_surges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ticket_surges(load_current_tickets(spark, data_dir))

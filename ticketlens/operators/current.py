@@ -39,17 +39,15 @@ def _tie_break(df: DataFrame, names: list[str]) -> list:
     return order
 
 
+def version_order(tickets: DataFrame) -> list[Column]:
+    """The order of a ticket's versions, the current one first."""
+    newest = [parse_iso("updated_at").desc_nulls_last(), F.col("fetched_at").desc_nulls_last()]
+    return newest + _tie_break(tickets, TICKET_TIE_BREAK)
+
+
 def current_tickets(tickets: DataFrame) -> DataFrame:
     """One row per ticket id: latest parsed updated_at (nulls last), then latest fetched_at."""
-    ranked = tickets.withColumn("_updated_ts", parse_iso("updated_at"))
-    out = latest_per_key(
-        ranked,
-        "id",
-        F.col("_updated_ts").desc_nulls_last(),
-        F.col("fetched_at").desc_nulls_last(),
-        *_tie_break(tickets, TICKET_TIE_BREAK),
-    )
-    return out.drop("_updated_ts")
+    return latest_per_key(tickets, "id", *version_order(tickets))
 
 
 def detail_order() -> list[Column]:

@@ -134,6 +134,13 @@ def split_satisfaction_rows(rows: DataFrame):
     return split.filter(F.col("split") == "train").drop("split"), split.filter(F.col("split") == "test").drop("split")
 
 
+def held_out_metrics(model: PipelineModel, test: DataFrame, label: str) -> list[tuple[str, float | None]]:
+    """Accuracy and AUC of a classifier on rows that it has not seen."""
+    scored = positive_probability(model, test)
+    accuracy = scored.agg(F.avg((F.col("prediction") == F.col(label).cast("double")).cast("double"))).first()[0]
+    return [("accuracy", accuracy), ("auc", evaluation.auc_value(scored, "probability_1", label))]
+
+
 def train_churn(rows: DataFrame, features: list[str], label: str = "churn", model_type: str = "random_forest",
                 folds: int = 5):
     """Stratified 80/20 split, fit, hold-out accuracy and AUC, and AUC over ``folds`` folds.
@@ -146,11 +153,9 @@ def train_churn(rows: DataFrame, features: list[str], label: str = "churn", mode
         raise ValueError("churn training needs customers of both classes")
     train, test = split_churn_rows(stored(rows, "churn-rows"), label)
     model = fit_classifier(train, features, label, model_type)
-    scored = positive_probability(model, test)
-    acc = scored.agg(F.avg((F.col("prediction") == F.col(label).cast("double")).cast("double"))).first()[0]
-    auc = evaluation.auc_value(scored, "probability_1", label)
+    metrics = held_out_metrics(model, test, label)
     fold_scores = cross_validate(train, features, label, "classification", model_type, folds)
-    return model, [("accuracy", acc), ("auc", auc)], fold_scores
+    return model, metrics, fold_scores
 
 
 def train_satisfaction(rows: DataFrame, features: list[str], label: str = "satisfaction",

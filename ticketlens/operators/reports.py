@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import codes
-from ticketlens.functions.text import WHITESPACE_CLASS
+from ticketlens.functions.fields import plain_email
 from ticketlens.functions.timestamps import as_timestamp, iso_sql, utc_date, utc_literal, whole_days_between
 from ticketlens.operators.current import CURRENT_TICKETS_CTE, LATEST_DETAILS_CTE
 from ticketlens.operators.kpis import DEFAULT_RUN_DATE
@@ -259,8 +259,7 @@ def customer_profiles(merged: DataFrame, contacts: DataFrame) -> DataFrame:
     Tickets are counted by requester before they are joined, so a customer with
     very many of them costs one row.
     """
-    trimmed = F.lower(F.regexp_replace("email", f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", ""))
-    known = contacts.dropDuplicates(["id"]).select("id", "name", "company_id", F.when(trimmed != "", trimmed).alias("email"))
+    known = contacts.dropDuplicates(["id"]).select("id", "name", "company_id", plain_email("email").alias("email"))
     alone = F.when(F.col("email").isNull(), F.col("id"))
     people = known.groupBy("email", alone.alias("alone")).agg(
         F.min(F.struct("id", "name", "company_id")).alias("first"), F.count("id").alias("contact_count")
