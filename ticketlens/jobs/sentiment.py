@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ticketlens.jobs.common import load_current_tickets, load_merged_tickets
 from ticketlens.operators import etl, evaluation, models, sentiment, terms
 from ticketlens.operators.split import class_weights, train_test_split
-from ticketlens.session import model_dir
+from ticketlens.operators.topics import ticket_topics
+from ticketlens.session import model_dir, new_run_dir
 from ticketlens.sources import readers
 
 SENTIMENT_MODEL = "sentiment"
@@ -34,6 +35,11 @@ def tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.tfidf(ticket_texts(spark, data_dir))
 
 
+def ticket_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers write about: all current tickets in twenty topics."""
+    return ticket_topics(tfidf_job(spark, data_dir), new_run_dir(spark, "topics"))
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.usable_examples(readers.scan_sentiment_examples(spark, data_dir))
 
