@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from ticketlens.jobs.common import load_current_tickets, load_merged_tickets
 from ticketlens.operators import etl, evaluation, models, sentiment, terms
+from ticketlens.operators.current import latest_details
 from ticketlens.operators.split import class_weights, train_test_split
+from ticketlens.operators.suggestions import answer_suggestions
 from ticketlens.operators.topics import ticket_topics
 from ticketlens.session import model_dir, new_run_dir
 from ticketlens.sources import readers
@@ -35,6 +37,12 @@ def tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.tfidf(ticket_texts(spark, data_dir))
 
 
+def answer_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers that agents can reuse for open tickets, from similar solved ones."""
+    details = latest_details(readers.scan_ticket_details(spark, data_dir))
+    return answer_suggestions(load_current_tickets(spark, data_dir), tfidf_job(spark, data_dir), details)
+
+
 def ticket_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customers write about: all current tickets in twenty topics."""
     return ticket_topics(tfidf_job(spark, data_dir), new_run_dir(spark, "topics"))
