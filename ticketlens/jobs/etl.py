@@ -8,6 +8,7 @@ from ticketlens.jobs.common import load_current_tickets
 from ticketlens.functions.timestamps import iso_sql
 from ticketlens.operators import enrich, etl, ratings
 from ticketlens.operators.current import CURRENT_TICKETS_CTE, LATEST_DETAILS_CTE
+from ticketlens.session import stored
 from ticketlens.sources import readers
 
 RESUME_COLUMNS = [
@@ -64,7 +65,7 @@ def enrich_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     current = load_current_tickets(spark, data_dir)
-    partial = enrich.partial_enrichment(current, _details(spark, data_dir)).select(*RESUME_COLUMNS)
+    partial = stored(enrich.partial_enrichment(current, _details(spark, data_dir)).select(*RESUME_COLUMNS), "partial")
     return enrich.resume_merge(partial, current.select("id", "subject", "status", "requester_id", "description"))
 
 

@@ -54,8 +54,13 @@ def enrich_tickets(current: DataFrame, details: DataFrame, includes=("conversati
     Each ticket takes its latest detail row.  Without one it keeps its own
     columns and the added ones are null; detail rows of unknown ids are dropped.
     """
+    return _with_detail(_joined(current, details, "left"), current.columns, includes)
+
+
+def _joined(current: DataFrame, details: DataFrame, how: str) -> DataFrame:
+    """Tickets with their latest detail row as ``_detail``."""
     latest = latest_details(details).select(F.col("id").alias("_detail_id"), F.struct(*DETAIL_FIELDS).alias("_detail"))
-    return _with_detail(current.join(latest, current["id"] == latest["_detail_id"], "left"), current.columns, includes)
+    return current.join(latest, current["id"] == latest["_detail_id"], how)
 
 
 def _with_detail(joined: DataFrame, columns: list[str], includes=("conversations", "requester")) -> DataFrame:
@@ -126,8 +131,7 @@ def resume_merge(partial: DataFrame, basic: DataFrame) -> DataFrame:
 def partial_enrichment(current: DataFrame, details: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Enrichment from details landed before ``cutoff``, for tickets that had such a row."""
     early = details.filter(F.col("fetched_at") < _ts(cutoff))
-    had = early.select("id").distinct()
-    return enrich_tickets(current.join(had, "id", "left_semi"), early)
+    return _with_detail(_joined(current, early, "inner"), current.columns)
 
 
 def resume_enrichment(saved: DataFrame, current: DataFrame, details: DataFrame) -> DataFrame:
