@@ -308,3 +308,21 @@ def test_chats_round_trip_through_the_table(spark):
         assert got[k].turns_sha256 == hashlib.sha256(texts.encode()).hexdigest()
         assert (got[k].loss_chars, got[k].loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
     assert chat.checksums(chat.format_records(chat.records_of_turns(turns.where("false")))).count() == 0
+
+
+def test_records_with_other_values_than_texts_keep_their_rows(spark):
+    # Made-up records, most of them damaged on purpose.
+    turn = {"role": "user", "content": "hi"}
+    records = [
+        {"messages": [turn, "hi"]},
+        {"messages": [turn, {"role": ["user"], "content": "hi"}]},
+        {"messages": [{"role": "user", "content": 5}]},
+        {"messages[].role": "user", "messages[].content": "hi"},
+        {"prompt": 1, "completion": "two"},
+        {"messages": []},
+        {"messages": [{"role": "assistant", "content": "cut \ud83d"}]},
+    ]
+    rows = spark.createDataFrame([(k, json.dumps(r)) for k, r in enumerate(records)], "conv_id long, record string")
+    found = {r.conv_id: r.formatted for r in chat.format_records(rows).collect()}
+    assert [found[k] for k in range(6)] == [None] * 6
+    assert found[6] == "<|im_start|>assistant\ncut \ufffd<|im_end|>\n"

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
+#: Halves of a character, which JSON can hold after a text was cut, but UTF-8 cannot.
+HALVES = re.compile("[\ud800-\udfff]")
 TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + r"\n", re.S)
 
 #: Field paths of a layout, and either the list of turns with its role and text
@@ -57,13 +59,22 @@ def fingerprint(paths) -> str:
 MAPPINGS = {fingerprint(paths): mapping for paths, mapping in LAYOUTS}
 
 
+def _is_text(value) -> bool:
+    return value is None or isinstance(value, str)
+
+
 def turns_of(record: dict) -> list[tuple[str, str]] | None:
-    """Role and text of each turn, or None for a record of no known layout."""
+    """Role and text of each turn, or None for a record of no known layout or with other values than texts in it."""
     mapping = MAPPINGS.get(fingerprint(field_paths(record)))
     if isinstance(mapping, tuple):
         turns, role, text = mapping
-        return [(ROLES.get(t.get(role), t.get(role)) or "", t.get(text) or "") for t in record[turns]]
-    return mapping and [(role, "\n".join(record[f] for f in fields if record[f])) for role, fields in mapping]
+        own = record.get(turns)
+        if not isinstance(own, list) or not all(isinstance(t, dict) and _is_text(t.get(role)) and _is_text(t.get(text)) for t in own):
+            return None
+        return [(ROLES.get(t.get(role), t.get(role)) or "", t.get(text) or "") for t in own]
+    if mapping is None or not all(_is_text(record[f]) for _, fields in mapping for f in fields):
+        return None
+    return [(role, "\n".join(record[f] for f in fields if record[f])) for role, fields in mapping]
 
 
 def escaped(text: str) -> str:
@@ -98,8 +109,9 @@ def format_records(records: DataFrame) -> DataFrame:
 
     ``records`` has ``conv_id`` and ``record``, a JSON object.  ``loss_spans`` are
     code point positions: start and end of each assistant text.  Null roles and
-    texts are empty.  A null or unreadable record, or one of no known layout,
-    keeps its row with nulls.  An empty table gives an empty one.
+    texts are empty, and half a character becomes U+FFFD.  A null or unreadable
+    record, one of no known layout and one with a number or list for a text keep
+    their rows with nulls.  An empty table gives an empty one.
     """
 
     def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +124,7 @@ def format_records(records: DataFrame) -> DataFrame:
                     value = None
                 turns = turns_of(value) if isinstance(value, dict) else None
                 out.append((None, None) if turns is None else formatted(turns))
-            texts, spans = [x[0] for x in out], [x[1] for x in out]
+            texts, spans = [x[0] and HALVES.sub("\ufffd", x[0]) for x in out], [x[1] for x in out]
             yield pa.record_batch({"conv_id": batch.column("conv_id"), "formatted": pa.array(texts, pa.string()), "loss_spans": pa.array(spans, pa.list_(pa.int64()))})
 
     return records.select(F.col("conv_id").cast("long"), "record").mapInArrow(form, "conv_id long, formatted string, loss_spans array<long>")
