@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -294,6 +295,17 @@ def test_loose_forms_of_all_kinds_are_learnt(spark):
     assert not any(found[10_000 + k].added or found[10_000 + k].base for k in range(20))
 
 
+def test_examples_come_from_every_text(spark):
+    # Made up: numbers and an address in forms that few texts have, among many of another kind.
+    texts = [f"call 555 {k % 90 + 10} 1234 today" for k in range(21_000)] + ["node 10.2.3.4 is up", "ana at host dot org", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = Counter((tuple(x), answer) for text in texts if text for x, answer in personal.examples(text))
+    got = Counter()
+    for r in personal.counted_examples(docs).collect():
+        got[tuple(r.features), r.answer] += r.n
+    assert got == want and sum(got.values()) > 21_000
+
+
 def test_extra_fields_do_not_change_a_layout():
     record = {"id": 7, "conversations": [{"from": "human", "value": "hi", "name": "x"}, {"from": "gpt", "value": None}]}
     assert chat.turns_of(record) == [("user", "hi"), ("assistant", "")]

@@ -33,6 +33,8 @@ DIGIT = re.compile(r"[0-9]")
 RUN = re.compile(r"(?<![0-9])\(?[0-9](?:[ ()./-]{0,2}[0-9]){7,18}(?![0-9])")
 SPELT = re.compile(r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64} ?[\[(]?(?:at|arroba)[\])]? ?[A-Za-z0-9-]{1,63} ?[\[(]?(?:dot|punto|point|punkt)[\])]? ?[A-Za-z]{2,10}\b", re.I)
 LOOSE_IP = re.compile(r"(?<![0-9.])[0-9]{1,3}(?:(?: ?[\[(]?(?:\.|dot)[\])]? ?|[,:_-])[0-9]{1,3}){3}(?![0-9.])", re.I)
+#: The numbers that describe a candidate end here; runs of digits are no longer.
+MOST = 20
 #: How the groups of a card number or the parts of an IP number may be set apart instead, in turn.
 OTHER_SIGNS = {"card": [".", "/", "  ", ". "], "ip": ["[.]", " . ", " dot ", "(.)"]}
 #: Words that announce a number or an address, in four languages.
@@ -86,12 +88,12 @@ def candidates(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def described(text: str, kind: str, start: int, end: int) -> list[float]:
-    """Format and context of a candidate as numbers."""
+def described(text: str, kind: str, start: int, end: int) -> list[int]:
+    """Format and context of a candidate as small numbers, so that alike ones can be counted."""
     own, before, after = text[start:end], text[max(0, start - 32) : start], text[end : end + 2]
     groups = re.findall("[0-9]+", own)
     digits = "".join(groups)
-    return [
+    numbers = [
         KINDS.index(kind),
         len(digits),
         len(groups),
@@ -101,38 +103,37 @@ def described(text: str, kind: str, start: int, end: int) -> list[float]:
         own.count("-") + own.count("."),
         own.count("/"),
         own.count("[") + len(re.findall(r"\b(?:dot|punto|punkt)\b", own, re.I)),
-        float(len(digits) > 11 and luhn(digits)),
-        float(before[-1:].isalnum() or before[-1:] in ("_", '"', "=", ".")),
-        float(after[:1].isalnum() or after[:1] in ("_", '"')),
-        float(bool(CUES.search(before))),
+        int(len(digits) > 11 and luhn(digits)),
+        int(before[-1:].isalnum() or before[-1:] in ("_", '"', "=", ".")),
+        int(after[:1].isalnum() or after[:1] in ("_", '"')),
+        int(bool(CUES.search(before))),
     ]
+    return [min(n, MOST) for n in numbers]
 
 
 class Trees:
-    """Gradient-boosted trees of two levels for a yes-or-no answer."""
+    """Gradient-boosted trees of two levels for a yes-or-no answer, from small whole numbers; each row counts ``n`` times."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, rounds: int = 40, rate: float = 0.3):
+    def __init__(self, x: np.ndarray, y: np.ndarray, n: np.ndarray, rounds: int = 40, rate: float = 0.3):
         self.trees, total = [], np.zeros(len(y))
         for _ in range(rounds):
             chance = 1 / (1 + np.exp(-total))
-            slope, bend = y - chance, chance * (1 - chance) + 1e-6
+            slope, bend = n * (y - chance), n * (chance * (1 - chance) + 1e-6)
             tree = self._grown(x, slope, bend, 2)
             self.trees.append(tree)
             total += rate * self._answers(tree, x)
         self.rate = rate
 
     def _grown(self, x, slope, bend, depth):
-        value = slope.sum() / (bend.sum() + 1)
+        all_slope, all_bend = slope.sum(), bend.sum()
+        value = all_slope / (all_bend + 1)
         best = (1e-6, None, None)
         if depth and len(x) > 1:
-            rest = slope.sum() ** 2 / (bend.sum() + 1)
             for k in range(x.shape[1]):
-                for cut in np.unique(x[:, k])[:-1]:
-                    low = x[:, k] <= cut
-                    a, b = slope[low].sum(), bend[low].sum()
-                    gain = a * a / (b + 1) + (slope.sum() - a) ** 2 / (bend.sum() - b + 1) - rest
-                    if gain > best[0]:
-                        best = (gain, k, cut)
+                a, b = (np.cumsum(np.bincount(x[:, k], of))[:-1] for of in (slope, bend))  # up to each cut
+                gains = a * a / (b + 1) + (all_slope - a) ** 2 / (all_bend - b + 1) - all_slope * value
+                if len(gains) and gains.max() > best[0]:
+                    best = (gains.max(), k, int(gains.argmax()))
         if best[1] is None:
             return value
         low = x[:, best[1]] <= best[2]
@@ -148,7 +149,7 @@ class Trees:
         return 1 / (1 + np.exp(-self.rate * sum(self._answers(t, x) for t in self.trees)))
 
 
-def examples(text: str) -> Iterator[tuple[list[float], int]]:
+def examples(text: str) -> Iterator[tuple[list[int], int]]:
     """Features and answer of the candidates in a text, and of the rules' finds in a looser form."""
     known = rule_spans(text)
     for kind, start, end in candidates(text):
@@ -173,32 +174,36 @@ def loosened(kind: str, own: str, turn: int) -> str:
     return sign.join(digits[k : k + 4] for k in range(0, len(digits), 4))
 
 
-def example_rows(texts: DataFrame, most: int) -> list[tuple[list[float], int]]:
-    """At most ``most`` examples from ``texts``, drawn alike everywhere; the texts stay where they are."""
+def counted_examples(docs: DataFrame) -> DataFrame:
+    """(features, answer, held, n): how often each example occurs in all texts, apart for the third of the documents held out."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for value in batch.column("text"):
-                found = list(examples(value.as_py()))
-                yield pa.record_batch({"features": pa.array([x for x, _ in found], pa.list_(pa.float64())), "answer": pa.array([y for _, y in found], pa.int64())})
+            found = [(*e, held.as_py()) for text, held in zip(*batch.columns) for e in examples(text.as_py())]
+            columns = zip(*found) if found else ([], [], [])
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, (pa.list_(pa.int32()), pa.int32(), pa.bool_()))], ["features", "answer", "held"])
 
-    found = texts.select("text").mapInArrow(draw, "features array<double>, answer long")
-    drawn = found.orderBy(F.xxhash64("features", "answer"), "features", "answer").limit(most).toArrow()
-    return list(zip(drawn.column("features").to_pylist(), drawn.column("answer").to_pylist()))
+    held = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(3)) == 0
+    found = docs.where("text is not null").select("text", F.coalesce(held, F.lit(False)).alias("held"))
+    found = found.mapInArrow(draw, "features array<int>, answer int, held boolean")
+    return found.groupBy("features", "answer", "held").agg(F.count(F.lit(1)).alias("n"))
 
 
-def learnt(rows: list[tuple[list[float], int]], precision: float) -> tuple[Trees, dict[str, float]] | None:
-    """The trees and, for each kind, the threshold that reaches ``precision`` on a third of the examples, which they have not seen."""
-    if len({answer for _, answer in rows}) < 2:
+def learnt(counted: pa.Table, precision: float) -> tuple[Trees, dict[str, float]] | None:
+    """The trees and, for each kind, the threshold that reaches ``precision`` on the examples held out."""
+    y, n, held = (counted.column(c).to_numpy() for c in ("answer", "n", "held"))
+    if len(np.unique(y[~held])) < 2:
         return None
-    x, y = np.array([r[0] for r in rows], float), np.array([r[1] for r in rows], float)
-    held = np.random.default_rng(0).permutation(len(y)) % 3 == 0
-    trees = Trees(x[~held], y[~held])
-    scores, truth, kinds, thresholds = trees.scores(x[held]), y[held], x[held][:, 0], {}
+    x, thresholds = np.array(counted.column("features").to_pylist()), {}
+    order = np.lexsort((y, *x.T))  # sums come out alike however the rows arrived
+    x, y, n, held = x[order], y[order], n[order], held[order]
+    trees = Trees(x[~held], y[~held], n[~held])
+    x, y, n = x[held], y[held], n[held]
+    scores = trees.scores(x)
     for k, kind in enumerate(KINDS):
-        order = np.flatnonzero(kinds == k)
+        order = np.flatnonzero(x[:, 0] == k)
         order = order[np.argsort(-scores[order], kind="stable")]
-        reached = np.cumsum(truth[order]) / np.arange(1, len(order) + 1)
+        reached = np.cumsum((y * n)[order]) / np.cumsum(n[order])
         last = np.diff(scores[order], append=-1.0) != 0  # a threshold takes all ties
         good = np.flatnonzero((reached >= precision) & last)
         if len(good):
@@ -206,22 +211,20 @@ def learnt(rows: list[tuple[list[float], int]], precision: float) -> tuple[Trees
     return trees, thresholds
 
 
-def find_personal(docs: DataFrame, rows: int = 4_000, precision: float = 0.98, most: int = 20_000) -> DataFrame:
+def find_personal(docs: DataFrame, precision: float = 0.98) -> DataFrame:
     """Personal data in each document's whole text.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id``, ``base`` (what the
     rules find) and ``added`` (what the trees add), both lists of ``kind``,
     ``start`` and ``end`` in code points, by kind, then start.  Added spans never
-    overlap the rules' or each other.  The trees learn from at most ``most`` examples out
-    of ``rows`` documents with digits or an at sign, drawn by id; when these give no examples
-    of both answers, nothing is added, nor is a kind for which no threshold is precise enough.  Null
+    overlap the rules' or each other.  The trees learn from the
+    examples in all texts, which are counted where they lie, so that only the differing
+    ones are brought together.  When these do not have both answers, nothing is added, nor
+    is a kind for which no threshold is precise enough.  Null
     and empty texts have empty lists.  One row per input row, repeated rows
     included; an empty table gives an empty one.
     """
-    likely = docs.where(F.col("text").rlike("[0-9]{3}|@")).select("doc_id", "text")
-    drawn = likely.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
-    rows_seen = example_rows(likely.join(F.broadcast(drawn), "doc_id"), most)
-    model = docs.sparkSession.sparkContext.broadcast(learnt(rows_seen, precision))
+    model = docs.sparkSession.sparkContext.broadcast(learnt(counted_examples(docs).toArrow(), precision))
 
     def added(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
         found = candidates(text) if model.value else []
@@ -230,7 +233,7 @@ def find_personal(docs: DataFrame, rows: int = 4_000, precision: float = 0.98, m
         trees, thresholds = model.value
         taken, out = sorted((a, b) for _, a, b in base), []
         starts = np.array([a for a, _ in taken])
-        scores = trees.scores(np.array([described(text, *c) for c in found], float))
+        scores = trees.scores(np.array([described(text, *c) for c in found]))
         free_from = 0
         for (kind, start, end), score in sorted(zip(found, scores), key=lambda c: c[0][1:]):
             near = taken[max(0, int(np.searchsorted(starts, start)) - len(KINDS)) : int(np.searchsorted(starts, end))]
