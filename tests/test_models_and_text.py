@@ -283,3 +283,11 @@ def test_labels_come_from_scores_and_text_is_cleaned_once(spark):
     }
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_texts_are_explained_without_moving_samples(spark):
+    docs = spark.createDataFrame([(1, "great support"), (2, None), (3, " ")], "id bigint, text string")
+    rows = explain.lime_text(None, docs, _planted_scorer, sentiment.CLASSES, num_samples=10)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert {r["id"] for r in rows.collect()} == {1}
