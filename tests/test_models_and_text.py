@@ -291,3 +291,9 @@ def test_texts_are_explained_without_moving_samples(spark):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
     assert {r["id"] for r in rows.collect()} == {1}
+
+
+def test_samples_of_a_row_are_added_up_without_sorting(spark):
+    df = spark.createDataFrame([(1, 1.0, 2.0, 3.0), (2, 2.0, 1.0, 0.0)], "id bigint, a double, b double, c double")
+    plan = explain.lime_tabular(None, df, "id", ["a", "b", "c"], _linear, num_samples=10)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
