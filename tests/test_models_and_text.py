@@ -297,3 +297,10 @@ def test_samples_of_a_row_are_added_up_without_sorting(spark):
     df = spark.createDataFrame([(1, 1.0, 2.0, 3.0), (2, 2.0, 1.0, 0.0)], "id bigint, a double, b double, c double")
     plan = explain.lime_tabular(None, df, "id", ["a", "b", "c"], _linear, num_samples=10)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_labels_read_tickets_once(spark, small_dir):
+    from ticketlens.jobs.sentiment import sentiment_labels_job
+
+    plan = sentiment_labels_job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 2  # tickets and ratings
