@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.operators import evaluation
 from ticketlens.operators.split import assign_folds, class_weights, train_test_split
-from ticketlens.session import stored
+from ticketlens.session import dealt_out, stored
 from ticketlens.sources.writers import create_empty, path_exists, version_path, versions
 
 MODEL_TYPES = ("random_forest", "boosted")
@@ -85,7 +85,7 @@ def model_type_of(model: PipelineModel) -> str:
 
 
 def fit_classifier(train: DataFrame, features: list[str], label: str, model_type: str = "random_forest") -> PipelineModel:
-    """Class-balanced tree classifier on ``features``; the rows are stored first, as training passes over them often."""
+    """Class-balanced tree classifier on ``features``; the rows are stored first, as training passes over them often, on all cores."""
     estimator = _classifier(model_type)
     train = stored(train, "training-rows")
     weights = class_weights(train, label).select(label, "weight")
@@ -97,7 +97,7 @@ def fit_classifier(train: DataFrame, features: list[str], label: str, model_type
 def fit_regressor(train: DataFrame, features: list[str], label: str, model_type: str = "random_forest") -> PipelineModel:
     """Tree regressor on z-scored ``features`` (scaler fitted on these rows, which are stored first)."""
     estimator = _regressor(model_type)
-    train = stored(train, "training-rows")
+    train = stored(dealt_out(train), "training-rows")
     scaler = scaler_stage(train, features)
     assembler = VectorAssembler(inputCols=[f"scaled_{c}" for c in features], outputCol="features", handleInvalid="keep")
     rows = train.withColumn("label", F.col(label).cast("double"))
