@@ -304,3 +304,20 @@ def test_labels_read_tickets_once(spark, small_dir):
 
     plan = sentiment_labels_job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation") == 2  # tickets and ratings
+
+
+def test_small_tables_are_learnt_from_on_all_cores(spark, monkeypatch):
+    parts = []
+
+    def watched(df, name):
+        rows = stored(df, name)
+        parts.append(rows.rdd.getNumPartitions())
+        return rows
+
+    from ticketlens.session import stored
+
+    monkeypatch.setattr(models, "stored", watched)
+    rows = spark.createDataFrame([(float(i), i % 2) for i in range(200)], "a double, y int").coalesce(1)
+    models.fit_regressor(rows, ["a"], "y", "boosted")
+    models.fit_classifier(rows, ["a"], "y", "boosted")
+    assert parts == [spark.sparkContext.defaultParallelism] * 2
