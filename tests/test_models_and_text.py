@@ -299,6 +299,21 @@ def test_samples_of_a_row_are_added_up_without_sorting(spark):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_rows_are_explained_on_all_cores_by_compiled_code(spark):
+    names = ["a", "b", "c", "d", "e"]
+    df = spark.range(100).selectExpr("id", *[f"id % {i + 2} AS {f}" for i, f in enumerate(names)]).coalesce(1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = explain.lime_tabular(None, df, "id", names, _linear, num_samples=10)._jdf.queryExecution().executedPlan()
+        assert "hashpartitioning(_key#" in plan.toString() and f", {spark.sparkContext.defaultParallelism}), REPARTITION_BY_NUM" in plan.toString()
+        debug = spark._jvm.java.lang.Class.forName("org.apache.spark.sql.execution.debug.package$").getField("MODULE$").get(None)
+        stages = debug.codegenStringSeq(plan)
+        # The JVM never compiles a method of more than 8,000 bytes.
+        assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_labels_read_tickets_once(spark, small_dir):
     from ticketlens.jobs.sentiment import sentiment_labels_job
 
