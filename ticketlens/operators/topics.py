@@ -32,7 +32,7 @@ def _vectors(weights: DataFrame) -> DataFrame:
 
 def _cluster(vectors: DataFrame, topics: int, seed: int) -> DataFrame:
     """(id, cluster) of the first start that leaves no cluster empty, or else of the last one."""
-    wanted = vectors.select(F.col("features").cast("string").alias("entries")).distinct().limit(topics).count()
+    wanted = vectors.select(F.xxhash64(F.col("features").cast("string")).alias("entries")).distinct().limit(topics).count()
     for start in range(STARTS):
         # The second kind of start takes tickets at random, which spreads over small topics less but never merges two.
         mode = "k-means||" if start % 2 == 0 else "random"
